@@ -4,13 +4,13 @@ A cell table has one row per non-empty cell: ``path, sheet_index, sheet,
 row, col, value`` (``col`` 1 is column A). Meaning lies in a cell's
 position, so positions are turned into ranks: the numeric columns of a
 block are numbered ``j = 0..`` and its numeric rows ``r = 0..``. Each sheet
-is small and bounded (a 24 x 24 block), so ranking within a sheet is cheap;
-sheets are ranked in parallel.
+is small and bounded (a 24 x 24 block), so a sheet's layout fits in one
+small row; sheets are decoded in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The population block of every data sheet: A61:X84.
@@ -57,6 +57,25 @@ def rejected_sheets(cells: DataFrame) -> DataFrame:
     return block_number_counts(cells).filter(F.col("numbers") != EXPECTED_NUMBERS)
 
 
+def sheet_layouts(cells: DataFrame) -> DataFrame:
+    """One row per data sheet describing its block.
+
+    ``cols`` and ``rows`` are the sorted numeric columns (other than the
+    label column) and numeric rows of the data rows; ``labels`` maps a row
+    to its trimmed label; ``numbers`` counts the numbers. A block holds at
+    most 24 x 24 cells, so each sheet's arrays are small and bounded.
+    """
+    data = _block(cells).filter(F.col("row") >= DATA_FIRST_ROW)
+    numeric = F.col("number").isNotNull() & (F.col("col") != LABEL_COL)
+    return data.groupBy(*SHEET).agg(
+        F.first("sheet").alias("sheet"),
+        F.array_sort(F.collect_set(F.when(numeric, F.col("col")))).alias("cols"),
+        F.array_sort(F.collect_set(F.when(numeric, F.col("row")))).alias("rows"),
+        F.map_from_entries(F.collect_list(F.when(F.col("col") == LABEL_COL, F.struct("row", F.trim("value"))))).alias("labels"),
+        F.count("number").alias("numbers"),
+    )
+
+
 def decode_projection_block(cells: DataFrame) -> DataFrame:
     """Long population table from the projection sheets.
 
@@ -64,39 +83,28 @@ def decode_projection_block(cells: DataFrame) -> DataFrame:
     Within a three-column group the columns are both sexes, males, females;
     group ``j div 3`` is the year ``2022 + j div 3``; numeric row 0 is the
     all-ages total (id 22) and row ``r`` is age id ``r``. Rejected sheets
-    yield no rows (see :func:`rejected_sheets`).
+    yield no rows (see :func:`rejected_sheets`). Each sheet's layout is one
+    small row, joined back to the sheet's numeric cells.
     """
-    block = _block(cells)
-    data = block.filter(F.col("row") >= DATA_FIRST_ROW)
-    numbers = data.filter(F.col("number").isNotNull() & (F.col("col") != LABEL_COL))
-
-    sheet_w = Window.partitionBy(*SHEET)
-    num_cols = numbers.select(*SHEET, "col").distinct().withColumn(
-        "j", F.dense_rank().over(sheet_w.orderBy("col")) - 1
+    layouts = sheet_layouts(cells).filter(F.col("numbers") == EXPECTED_NUMBERS)
+    numbers = _block(cells).filter(
+        (F.col("row") >= DATA_FIRST_ROW) & F.col("number").isNotNull() & (F.col("col") != LABEL_COL)
+    ).select(*SHEET, "row", "col", "number")
+    located = numbers.join(layouts, SHEET).select(
+        "sheet",
+        (F.array_position("cols", F.col("col")) - 1).alias("j"),
+        (F.array_position("rows", F.col("row")) - 1).alias("r"),
+        F.element_at("labels", F.col("row")).alias("age_label"),
+        "number",
     )
-    num_rows = numbers.select(*SHEET, "row").distinct().withColumn(
-        "r", F.dense_rank().over(sheet_w.orderBy("row")) - 1
-    )
-    labels = data.filter(F.col("col") == LABEL_COL).select(
-        *SHEET, "row", F.trim(F.col("value")).alias("age_label")
-    )
-    valid = block_number_counts(cells).filter(F.col("numbers") == EXPECTED_NUMBERS).select(*SHEET)
-
     sexes = F.array(*[F.lit(s) for s in SEXES_IN_GROUP])
-    decoded = (
-        numbers.join(valid, SHEET, "left_semi")
-        .join(num_cols, SHEET + ["col"])
-        .join(num_rows, SHEET + ["row"])
-        .join(labels, SHEET + ["row"], "left")
-        .select(
-            F.substring("sheet", 1, 2).try_cast("int").alias("codigo"),
-            F.expr("substring(sheet, 4)").alias("localidad"),
-            (F.lit(FIRST_YEAR) + F.floor(F.col("j") / 3)).cast("int").alias("anio"),
-            F.element_at(sexes, (F.col("j") % 3 + 1).cast("int")).alias("sexo"),
-            F.when(F.col("r") == 0, F.lit(TOTAL_AGE_ID)).otherwise(F.col("r")).cast("int").alias("id_edad"),
-            "age_label",
-            F.col("number").cast("long").alias("value"),
-        )
-        .withColumn("gredad", F.concat(F.col("id_edad").cast("string"), F.lit("."), F.col("age_label")))
-    )
+    decoded = located.select(
+        F.substring("sheet", 1, 2).try_cast("int").alias("codigo"),
+        F.expr("substring(sheet, 4)").alias("localidad"),
+        (F.lit(FIRST_YEAR) + F.floor(F.col("j") / 3)).cast("int").alias("anio"),
+        F.element_at(sexes, (F.col("j") % 3 + 1).cast("int")).alias("sexo"),
+        F.when(F.col("r") == 0, F.lit(TOTAL_AGE_ID)).otherwise(F.col("r")).cast("int").alias("id_edad"),
+        "age_label",
+        F.col("number").cast("long").alias("value"),
+    ).withColumn("gredad", F.concat(F.col("id_edad").cast("string"), F.lit("."), F.col("age_label")))
     return decoded.select("codigo", "localidad", "anio", "sexo", "id_edad", "age_label", "gredad", "value")
