@@ -20,6 +20,25 @@ from vitalis.sources.sinks import publish
 from vitalis.sources.tables import BIRTH_COLUMNS, read_table
 
 DEATH_SEXES = ["masculino", "femenino", "desconocido", "indeterminado"]
+CLEAN, QUARANTINE = "limpio", "cuarentena"
+
+
+def write_outcomes(checked: DataFrame, root: str, year: str) -> tuple[str, str]:
+    """Write every checked row once, split by outcome and year; return the two table folders.
+
+    Rows without a reason land in ``<root>/estado=limpio/<year>=...`` (the
+    clean table) and the others in ``<root>/estado=cuarentena/...`` (the
+    quarantine, with its reason). One pass over the data writes both, and
+    ``overwrite`` replaces an earlier run instead of appending to it.
+    """
+    estado = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    (checked.withColumn("estado", estado).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("estado", year).parquet(root))
+    return f"{root}/estado={CLEAN}", f"{root}/estado={QUARANTINE}"
+
+
+def _read_part(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(path).select(*columns)
 
 
 def first_failing(checks: list[tuple[str, F.Column]]) -> F.Column:
@@ -58,13 +77,10 @@ def validate_deaths(deaths: DataFrame) -> DataFrame:
 
 def deaths_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Clean death registrations partitioned by year; bad rows quarantined with a reason."""
-    checked = validate_deaths(read_table(spark, data_dir, "deaths")).checkpoint(eager=True)
+    checked = validate_deaths(read_table(spark, data_dir, "deaths"))
     root = out_root or work_dir(spark, "deaths_ingest")
-    publish(checked.filter(F.col("reason").isNotNull()).drop("provincia", "causa", "sexo_n"), f"{root}/quarantine")
-    clean = checked.filter(F.col("reason").isNull()).select(
-        "anio", "provincia", "causa", F.col("sexo_n").alias("sexo"), "grupo_edad", "cantidad", "archivo", "cargado_en"
-    )
-    return publish(clean, f"{root}/clean", ["anio"])
+    clean, _ = write_outcomes(checked.withColumnRenamed("sexo", "sexo_raw").withColumnRenamed("sexo_n", "sexo"), root, "anio")
+    return _read_part(spark, clean, ["anio", "provincia", "causa", "sexo", "grupo_edad", "cantidad", "archivo", "cargado_en"])
 
 
 def validate_cases(cases: DataFrame) -> DataFrame:
@@ -85,11 +101,11 @@ CASE_COLUMNS = ["id_prov_indec_residencia", "id_depto_indec_residencia", "anio",
 
 def case_reports_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Clean case reports partitioned by year; bad rows quarantined with the first failing reason."""
-    checked = validate_cases(read_table(spark, data_dir, "case_reports")).checkpoint(eager=True)
+    checked = validate_cases(read_table(spark, data_dir, "case_reports"))
+    checked = checked.withColumn("grupo_etario_raw", F.col("grupo_etario")).withColumn("grupo_etario", F.trim("grupo_etario"))
     root = out_root or work_dir(spark, "case_reports_ingest")
-    publish(checked.filter(F.col("reason").isNotNull()).drop("evento"), f"{root}/quarantine")
-    clean = checked.filter(F.col("reason").isNull()).withColumn("grupo_etario", F.trim("grupo_etario")).select(*CASE_COLUMNS)
-    return publish(clean, f"{root}/clean", ["anio"])
+    clean, _ = write_outcomes(checked, root, "anio")
+    return _read_part(spark, clean, CASE_COLUMNS)
 
 
 def birth_records_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -100,12 +116,13 @@ def birth_records_ingest(spark: SparkSession, data_dir: str, out_root: str | Non
     publish(headers, f"{root}/header_rows")
     rows = records.filter(~is_header_row()).dropDuplicates().withColumns({
         "ANIO": year_from_file_name("archivo").cast("int"),
-        "__n": digits_to_long("CUENTA"),
-    }).checkpoint(eager=True)
-    publish(rows.filter(F.col("__n").isNull()).drop("__n"), f"{root}/quarantine")
+        "CUENTA_texto": F.col("CUENTA"),
+        "CUENTA": digits_to_long("CUENTA"),
+    })
+    checked = rows.withColumn("reason", F.when(F.col("CUENTA").isNull(), F.lit("CUENTA")))
+    clean, _ = write_outcomes(checked, f"{root}/rows", "ANIO")
     attrs = [c for c in BIRTH_COLUMNS if c != "CUENTA"]
-    clean = rows.filter(F.col("__n").isNotNull()).select("ANIO", *attrs, F.col("__n").alias("CUENTA"))
-    return publish(clean, f"{root}/clean", ["ANIO"])
+    return _read_part(spark, clean, ["ANIO", *attrs, "CUENTA"])
 
 
 
