@@ -75,9 +75,9 @@ def death_strata_corrected(spark: SparkSession, data_dir: str, out_root: str | N
     deaths = read_table(spark, data_dir, "deaths")
     corrections = read_table(spark, data_dir, "death_corrections")
     strata_path = f"{root}/strata"
-    publish(death_strata(deaths).withColumn("corregido", F.lit(False)), strata_path, ["anio"])
+    base = publish(death_strata(deaths).withColumn("corregido", F.lit(False)), strata_path, ["anio"])
+    publish(correction_audit_from(base.drop("corregido"), corrections), f"{root}/audit")
     merge_corrections(spark, strata_path, corrections)
-    publish(correction_audit_from(death_strata(deaths), corrections), f"{root}/audit")
     return spark.read.parquet(strata_path).select(*STRATUM, "cantidad", "corregido")
 
 
