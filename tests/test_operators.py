@@ -91,3 +91,11 @@ def test_profile_counts_every_value_exactly(spark):
     got = {(r.columna, r.valor): (r.tipo, r.filas) for r in profile_columns(df, "t").collect()}
     assert got[("ev", "Dengue")] == ("string", 2) and got[("ev", "dengue ")] == ("string", 1)
     assert got[("ev", None)] == ("string", 1) and got[("n", "1")] == ("int", 2)
+
+
+def test_transpose_crosstab_keeps_band_order(spark):
+    from vitalis.operators.reshape import transpose_crosstab
+
+    df = spark.createDataFrame([("Covid", 1, None, 3), ("Externas", 4, 5, 6)], "c string, b1 long, b2 long, b3 long")
+    out = transpose_crosstab(df, "c", ["b1", "b2", "b3"], "banda", labels=["Covid", "Externas"]).orderBy("ordinal")
+    assert [tuple(r) for r in out.collect()] == [(1, "b1", 1, 4), (2, "b2", None, 5), (3, "b3", 3, 6)]

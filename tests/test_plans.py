@@ -88,3 +88,14 @@ def test_regrouping_ages_conserves_totals(spark, rows):
     banded = df.groupBy(classify("o", POPULATION_AGE_BANDS).alias("b")).agg(F.sum("n").alias("n"))
     assert banded.agg(F.sum("n")).first()[0] == sum(n for _, n in rows)
     assert banded.filter(F.col("b").isNull()).count() == 0
+
+
+def test_trend_equals_the_yearly_tables_all_ages_rows(spark):
+    d = sf_dir("sf0.001")
+    trend = mortality.crude_mortality_trend(spark, d)
+    table = mortality.build_mortality_table_all_years(read_table(spark, d, "deaths"), read_table(spark, d, "projection_cells"))
+    rows = table.filter("SEXO = 'Ambos sexos' and EDAD = '07.TODAS LAS EDADES' and anio between 2005 and 2021")
+    long = rows.unpivot(["anio", "IDPROV"], ["CE", "CV", "INF", "TLD", "TUM"], "causa", "defunciones")
+    a = sorted(tuple(r) for r in trend.select("anio", "IDPROV", "causa", "defunciones").collect())
+    b = sorted(tuple(r) for r in long.collect())
+    assert a == b
