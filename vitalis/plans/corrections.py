@@ -10,7 +10,7 @@ null-safe join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import pad_code
@@ -40,10 +40,21 @@ def death_strata(deaths: DataFrame) -> DataFrame:
 
 
 def ranked_corrections(corrections: DataFrame) -> DataFrame:
-    """Corrections with normalised strata and ``wins``: the latest of its stratum (ties to larger id)."""
+    """Corrections with normalised strata and ``wins``: the latest of its stratum (ties to larger id).
+
+    The winner of each stratum is found with a max over ``(corregido_en,
+    correccion_id)``, an aggregation that combines map-side, so a stratum
+    corrected very many times does not land whole in one task.
+    """
     rows = corrections.select("correccion_id", *stratum_columns(), "accion", "cantidad", "corregido_en")
-    order = Window.partitionBy(*STRATUM).orderBy(F.col("corregido_en").desc(), F.col("correccion_id").desc())
-    return rows.withColumn("wins", F.row_number().over(order) == 1)
+    latest = rows.groupBy(*STRATUM).agg(
+        F.max(F.struct("corregido_en", "correccion_id")).getField("correccion_id").alias("__winner")
+    )
+    joined = rows.alias("__r").join(latest.alias("__l"), null_safe_keys("__r", "__l", STRATUM), "left")
+    return joined.select(
+        "__r.correccion_id", *[F.col(f"__r.{k}").alias(k) for k in STRATUM], "__r.accion", "__r.cantidad",
+        "__r.corregido_en", (F.col("__r.correccion_id") == F.col("__l.__winner")).alias("wins"),
+    )
 
 
 def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
