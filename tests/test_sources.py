@@ -73,7 +73,7 @@ def test_whitespace_table_drops_header_and_row_names(spark, scratch):
 
 def test_locale_text_round_trip(spark, scratch):
     df = spark.createDataFrame(
-        [(2021, "06", 800, 12.5, 3.0, None), (2022, None, 0, 0.12, 1e-7, 123456789.25)],
+        [(2021, "06", 800, 12.5, 3.0, None), (2022, None, 0, 0.12, 1e-7, 123456789.25), (2023, " 6 ", 1, -2.5, 0.0, 1.0)],
         "ANIO int, PROVRES string, TOTAL_NV long, a double, b double, c double",
     )
     write_locale_delimited(df, f"{scratch}/t")

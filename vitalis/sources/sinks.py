@@ -80,6 +80,7 @@ def write_locale_delimited(df: DataFrame, path: str, sep: str = ";", null_value:
         cols.append(c.alias(field.name))
     (df.select(*cols).write.mode("overwrite")
      .option("sep", sep).option("header", True).option("nullValue", null_value).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
