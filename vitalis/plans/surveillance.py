@@ -85,8 +85,22 @@ def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PR
     return out.select(*PANEL_COLUMNS)
 
 
-def surveillance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled weekly case panel for province 30 with department population."""
+def surveillance_panel(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Zero-filled weekly case panel for province 30 with department population.
+
+    Publishes the panel with the department population and the provincial
+    standard population as one bundle, and writes the rows the grid leaves
+    out (with the reason) beside it. Returns the published panel.
+    """
+    cases = read_table(spark, data_dir, "case_reports")
+    deps = read_table(spark, data_dir, "population_departments")
+    root = out_root or work_dir(spark, "surveillance_panel")
+    publish(dropped_rows(cases), f"{root}/filas_descartadas")
+    _publish_surveillance(spark, root, cases, deps)
+    return spark.read.parquet(f"{root}/panel").select(*PANEL_COLUMNS)
+
+
+def _panel_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel(read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "population_departments"))
 
 
@@ -160,7 +174,7 @@ def incidence(panel_df: DataFrame) -> DataFrame:
 
 def dengue_incidence_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative incidence per 100,000 for each listed department of province 30."""
-    return incidence(surveillance_panel(spark, data_dir))
+    return incidence(_panel_from_tables(spark, data_dir))
 
 
 def top_departments_by_incidence(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -184,7 +198,7 @@ def weekly_trend(panel_df: DataFrame) -> DataFrame:
 
 def weekly_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases per department of the panel with running total and moving mean."""
-    return weekly_trend(surveillance_panel(spark, data_dir))
+    return weekly_trend(_panel_from_tables(spark, data_dir))
 
 
 def peak_week_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,15 +217,11 @@ def peak_week_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def surveillance_report_bundle(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Publish the panel, the department population and the provincial standard together."""
-    cases = read_table(spark, data_dir, "case_reports")
-    deps = read_table(spark, data_dir, "population_departments")
+def _publish_surveillance(spark: SparkSession, root: str, cases: DataFrame, deps: DataFrame) -> DataFrame:
     prefix = str(PANEL_PROVINCE)
     pop = department_bands(deps).filter(
         F.col("LINK").startswith(prefix) & (F.col("LINK") != F.lit(prefix + "000"))
     )
-    root = out_root or work_dir(spark, "surveillance_report_bundle")
     return publish_bundle(spark, root, [
         ("panel", panel(cases, deps)),
         ("poblacion", pop),
@@ -219,6 +229,13 @@ def surveillance_report_bundle(spark: SparkSession, data_dir: str, out_root: str
     ])
 
 
+def surveillance_report_bundle(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the panel, the department population and the provincial standard together."""
+    cases = read_table(spark, data_dir, "case_reports")
+    deps = read_table(spark, data_dir, "population_departments")
+    return _publish_surveillance(spark, out_root or work_dir(spark, "surveillance_report_bundle"), cases, deps)
+
+
 # ----------------------------------------------------------- case-table views
 
 def _clean_cases(cases: DataFrame) -> DataFrame:
