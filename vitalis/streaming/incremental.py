@@ -44,20 +44,37 @@ def try_read(spark: SparkSession, path: str, base_path: str | None = None) -> Da
 
 
 def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_id: int,
-                  partition: str = "anio") -> DataFrame:
-    """Land the batch's rows not seen in earlier batches; return them (read back)."""
+                  partition: str = "anio", narrow_by: Sequence[str] = ("archivo",)) -> DataFrame:
+    """Land the batch's rows not seen in earlier batches; return them (read back).
+
+    Exact repeats agree on every column, so earlier rows are only compared
+    when they share the batch's years (partition pruning) and its values of
+    ``narrow_by`` (such as the release file); both key sets are tiny and
+    broadcast.
+    """
     columns = batch.columns
     rows = batch.dropDuplicates()
     prior = try_read(spark, rows_root)
     if prior is not None:
-        years = rows.select(partition).distinct()
-        prior = prior.filter(F.col("batch") < batch_id).join(F.broadcast(years), partition, "left_semi").select(*columns)
+        keys = [partition, *[c for c in narrow_by if c in columns]]
+        seen_keys = rows.select(*keys).distinct()
+        prior = (prior.filter(F.col("batch") < batch_id)
+                 .join(F.broadcast(seen_keys), null_safe_keys_plain(prior, seen_keys, keys), "left_semi")
+                 .select(*columns))
         rows = rows.alias("__n").join(prior.alias("__p"), null_safe_keys("__n", "__p", columns), "left_anti")
     target = f"{rows_root}/batch={batch_id}"
     rows.select(*columns).write.mode("overwrite").partitionBy(partition).parquet(target)
     return spark.read.parquet(target).select(*columns)
 
 
+def null_safe_keys_plain(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[k])
+        cond = part if cond is None else cond & part
+    return cond
+
+
 def merge_delta(spark: SparkSession, table_path: str, delta: DataFrame, keys: Sequence[str],
                 combine: dict[str, Callable[[Column, Column], Column]], batch_id: int,
                 partition: str = "anio") -> None:
