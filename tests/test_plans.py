@@ -99,3 +99,18 @@ def test_trend_equals_the_yearly_tables_all_ages_rows(spark):
     a = sorted(tuple(r) for r in trend.select("anio", "IDPROV", "causa", "defunciones").collect())
     b = sorted(tuple(r) for r in long.collect())
     assert a == b
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from vitalis.plans import deaths as death_views
+
+    d = sf_dir("sf0.001")
+    jobs = [death_views.profile_raw_columns, surveillance.reporting_delay_distribution,
+            surveillance.reporting_completeness_by_week]
+    before = [sorted(map(tuple, job(spark, d).collect()), key=str) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+    try:
+        after = [sorted(map(tuple, job(spark, d).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
