@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from vitalis.sources import text
 from vitalis.sources.sinks import publish_bundle, read_locale_delimited, write_locale_delimited
