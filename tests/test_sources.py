@@ -2,22 +2,18 @@
 
 import os
 
-
 from vitalis.sources import text
 from vitalis.sources.sinks import publish_bundle, read_locale_delimited, write_locale_delimited
 from vitalis.sources.tables import BIRTH_COLUMNS, POPULATION_HISTORY
 from vitalis.sources.workbook import decode_projection_block, rejected_sheets
 
-
 def write(path, content, encoding="utf-8"):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding=encoding, newline="") as fh:
         fh.write(content)
 
-
 DEATH_HEADER = "anio,jurisdiccion_de_residencia_id,jurisdicion_residencia_nombre,cie10_causa_id,sexo,grupo_edad,cantidad,archivo,cargado_en\n"
 
-
 def test_latin1_csv_keeps_codes_accents_and_empty_strings(spark, scratch):
     # Made-up rows for the test, written in Latin-1 with NA for nulls.
     body = (
@@ -36,7 +32,6 @@ def test_latin1_csv_keeps_codes_accents_and_empty_strings(spark, scratch):
     empty = by_name[""]
     assert empty.cie10_causa_id is None and empty.cargado_en is None
 
-
 def test_delimited_trims_fields_and_keeps_leading_zeros(spark, scratch):
     header = " id_prov_indec_residencia ; id_depto_indec_residencia ; anio ; sepi_min ; id_grupo_etario ; grupo_etario ; evento_nombre ; cantidad ; archivo ; reportado_en \n"
     body = " 30 ; 008 ; 2024 ; 14 ; 3 ; De 5 a 9 ; dengue  ; 2 ; vigilancia_2024.csv ; 2024-04-15T19:37:42.396067Z \n" \
@@ -46,7 +41,6 @@ def test_delimited_trims_fields_and_keeps_leading_zeros(spark, scratch):
     assert rows[1].id_depto_indec_residencia == "008" and rows[1].evento_nombre == "dengue" and rows[1].cantidad == 2
     assert rows[0].id_depto_indec_residencia is None and rows[0].sepi_min is None and rows[0].cantidad is None
 
-
 def test_period_files_are_one_scan_tagged_by_year(spark, scratch):
     write(f"{scratch}/b/nacweb20.csv", "06;1.Simple;1.Masculino;2.15 a 19;5.34 a 36;1.Hasta;1.Menos;7\n")
     write(f"{scratch}/b/nacweb21.csv", "PROVRES;TIPPARTO;SEXO;IMEDAD;ITIEMGEST;IMINSTRUC;IPESONAC;CUENTA\n02;;;;;;;\n")
@@ -56,7 +50,6 @@ def test_period_files_are_one_scan_tagged_by_year(spark, scratch):
     assert all(getattr(empty, c) is None for c in BIRTH_COLUMNS[1:])
     assert any(r.PROVRES == "PROVRES" for r in rows)
 
-
 def test_whitespace_table_drops_header_and_row_names(spark, scratch):
     content = 'ano codigo localidad sexo gredad poblacion\n' \
               '1  1990  2  "Ciudad Capital"  "Ambos sexos"  "1.0-4"  65653\n' \
@@ -68,7 +61,6 @@ def test_whitespace_table_drops_header_and_row_names(spark, scratch):
         (1990, 14, "Valle del Ñandú", "Mujeres", "17.80 y más", 12),
     ]
 
-
 def test_locale_text_round_trip(spark, scratch):
     df = spark.createDataFrame(
         [(2021, "06", 800, 12.5, 3.0, None), (2022, None, 0, 0.12, 1e-7, 123456789.25), (2023, " 6 ", 1, -2.5, 0.0, 1.0)],
@@ -81,7 +73,6 @@ def test_locale_text_round_trip(spark, scratch):
     back = read_locale_delimited(spark, f"{scratch}/t", df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
-
 def test_bundle_overwrites_and_lists_tables_in_order(spark, scratch):
     a = spark.range(3).withColumnRenamed("id", "x")
     b = spark.range(5).withColumnRenamed("id", "y")
@@ -90,7 +81,6 @@ def test_bundle_overwrites_and_lists_tables_in_order(spark, scratch):
     assert [tuple(r) for r in first] == [tuple(r) for r in again] == [(1, "uno", 3), (2, "dos", 5)]
     assert spark.read.parquet(f"{scratch}/uno").count() == 3
 
-
 def _sheet(sheet_index, name, numbers_per_cell=True, drop=0):
     cells = [("wb.xlsx", sheet_index, name, 61, 2 + 4 * g, str(2022 + g)) for g in range(6)]
     for r_i, row in enumerate([62] + list(range(64, 85))):
@@ -100,7 +90,6 @@ def _sheet(sheet_index, name, numbers_per_cell=True, drop=0):
             cells.append(("wb.xlsx", sheet_index, name, row, col, str(1000 * j + r_i)))
     return cells[: len(cells) - drop]
 
-
 def test_projection_block_positions(spark):
     cells = [("wb.xlsx", 0, "Indice", 1, 1, "cover")] + _sheet(1, "02-Ciudad Capital") + _sheet(2, "06-Bad Sheet", drop=1)
     df = spark.createDataFrame(cells, "path string, sheet_index int, sheet string, row int, col int, value string")
