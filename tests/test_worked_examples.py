@@ -84,3 +84,27 @@ def test_birth_percentages_round_half_to_even(spark):
     clean = births.clean_births(spark.createDataFrame(rows, BIRTH_RECORDS))
     r = births.indicators(clean, ["ANIO", "PROVRES"]).first()
     assert (r.ANIO, r.TOTAL_NV, r.BPN, r.PROP_BPN, r.NV_MADRES_ADO, r.PROP_MADRE_ADO) == (2022, 800, 1, 0.12, 0, 0.0)
+
+
+def test_transposed_crosstab_one_row_per_band(spark, tmp_path):
+    # Two made-up yearly cross-tabs: a copied line, a sub-cause, a footer without a total,
+    # and a cause present in one year only.
+    def line(year, fila, label, total, first):
+        return (year, fila, label, total, first, *([1] * 18), 0)
+
+    rows = [
+        line(2020, 1, "01. Infecciosas ", 20, 2),
+        line(2020, 1, "01. Infecciosas ", 20, 2),
+        line(2020, 2, "   Septicemia", 5, 7),
+        line(2020, 3, "Enfermedad por Covid-19", 19, None),
+        line(2020, 4, "Fuente: propia", None, 9),
+        line(2021, 1, "01. Infecciosas", 30, 4),
+    ]
+    spark.createDataFrame(rows, CAUSE_CROSSTAB).write.parquet(str(tmp_path / "cause_crosstab.parquet"))
+    out = causes.transposed_cause_crosstab(spark, str(tmp_path))
+    assert out.columns == ["anio", "ordinal", "banda", "01. Infecciosas", "Enfermedad por Covid-19"]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in out.collect()}
+    assert len(got) == 2 * 19
+    assert got[(2020, 1)] == ("menor_1", 2, None)
+    assert got[(2020, 19)] == ("de_85_y_mas", 1, 1)
+    assert got[(2021, 1)] == ("menor_1", 4, None)

@@ -37,14 +37,17 @@ def pivot_multi_measure(df: DataFrame, ids: Sequence[str], names_from: str, valu
 
 
 def transpose_crosstab(df: DataFrame, row_label: str, value_columns: Sequence[str], name: str = "variable",
-                       ordinal: str = "ordinal", labels: Sequence[str] | None = None) -> DataFrame:
+                       ordinal: str = "ordinal", labels: Sequence[str] | None = None,
+                       ids: Sequence[str] = ()) -> DataFrame:
     """Turn a rows x measures table around: one row per measure, one column per row label.
 
     The measure ordinal is carried so the new rows keep their original order.
     ``labels`` lists the row labels to become columns; when omitted they are
-    read from the data (one small extra job, bounded by the table's rows).
+    read from the data (one small extra job, bounded by the table's rows and
+    by ``spark.sql.pivotMaxValues``). ``ids`` are kept as keys, so several
+    tables (one per year, say) are turned around in the same pass.
     """
-    long = unpivot_measures(df, [row_label], value_columns, name, "__value", ordinal=ordinal)
-    grouped = long.groupBy(ordinal, name)
+    long = unpivot_measures(df, [*ids, row_label], value_columns, name, "__value", ordinal=ordinal)
+    grouped = long.groupBy(*ids, ordinal, name)
     wide = grouped.pivot(row_label, list(labels)) if labels is not None else grouped.pivot(row_label)
     return wide.agg(F.sum("__value"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.measures import ratio, rounded_ratio
 from vitalis.functions.text import trim_unicode
-from vitalis.operators.reshape import unpivot_measures
+from vitalis.operators.reshape import transpose_crosstab, unpivot_measures
 from vitalis.sources.tables import CROSSTAB_AGE_COLUMNS, read_table
 
 LABEL = "grupo_de_causas_de_muerte"
@@ -112,3 +112,20 @@ def cause_hierarchy_long(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = [*CROSSTAB_AGE_COLUMNS, "sin_especificar"]
     long = unpivot_measures(rows, ["anio", "fila", "causa", "subcausa"], bands, "banda", "defunciones", ordinal="ordinal")
     return long.select("anio", "fila", "causa", "subcausa", F.col("ordinal").cast("int").alias("ordinal"), "banda", "defunciones")
+
+
+def transposed_cause_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's cross-tab turned around: one row per age band, one column per top-level cause.
+
+    Top-level causes are the unindented lines that carry a total; their
+    trimmed labels become the column names (sorted, so numbered chapters come
+    in chapter order), and a cause absent in a year is null there. The band
+    ordinal is carried so the rows keep the age order. Copies of a line are
+    read once. The set of causes is found from the data in one small job; it
+    is bounded by the lines of the cross-tabs, not by the deaths behind them.
+    """
+    tab = read_table(spark, data_dir, "cause_crosstab").dropDuplicates(["anio", "fila"])
+    top = tab.filter(_is_top_level() & F.col("total").isNotNull()).withColumn("causa", trim_unicode(LABEL))
+    wide = transpose_crosstab(top, "causa", CROSSTAB_AGE_COLUMNS, "banda", "ordinal", ids=["anio"])
+    causes = [c for c in wide.columns if c not in ("anio", "ordinal", "banda")]
+    return wide.select("anio", F.col("ordinal").cast("int").alias("ordinal"), "banda", *[F.col(f"`{c}`") for c in causes])
