@@ -37,21 +37,23 @@ def t(day, sec=0):
 
 
 # Made-up death registrations for the test; the third file repeats a row of the second
-# with another load time, and the second file holds a late registration of 2021.
+# with another load time, the second file holds a late registration of 2021, and the
+# third a stratum whose only count is missing.
 FILE_A = [(2021, "6", "X", "I21", "masculino", "01.De a 0  a 14 anios", 2, "defweb_2005_2021.csv", t(1)),
           (2021, "6", "X", "I21", "masculino", "01.De a 0  a 14 anios", 2, "defweb_2005_2021.csv", t(1)),
           (2021, "06", "X", "i21", "Masculino", "01.De a 0  a 14 anios", None, "defweb_2005_2021.csv", t(1, 5))]
 FILE_B = [(2021, " 6", "X", "I21 ", "MASCULINO", "01.De a 0  a 14 anios", 3, "defweb_2022.csv", t(2)),
           (2022, "30", None, None, None, None, 1, "defweb_2022.csv", t(2))]
 FILE_C = [(2022, "30", None, None, None, None, 1, "defweb_2022.csv", t(2)),
-          (2023, "30", None, "U07", "femenino", "02.De 15 a 34 anios", 4, "defweb_2023.csv", t(3))]
+          (2023, "30", None, "U07", "femenino", "02.De 15 a 34 anios", 4, "defweb_2023.csv", t(3)),
+          (2023, "2", "Y", "A01", "femenino", "03.De 35 a 54 anios", None, "defweb_2023.csv", t(3))]
 
 
 def brute_force(spark, rows):
     df = spark.createDataFrame(rows, DEATHS).dropDuplicates()
     keyed = df.select(*stratum_columns(), "cantidad", "archivo", "cargado_en")
     return keyed.groupBy(*STRATUM).agg(
-        F.sum("cantidad").alias("cantidad"),
+        F.coalesce(F.sum("cantidad"), F.lit(0)).alias("cantidad"),
         F.count_distinct("archivo").cast("int").alias("archivos"),
         F.max(F.struct("cargado_en", "archivo")).getField("archivo").alias("ultimo_archivo"),
     )
@@ -72,6 +74,8 @@ def test_death_load_resumes_after_a_stop(spark):
     row = [r for r in final.collect() if r.anio == 2021][0]
     assert (row.provincia, row.causa, row.sexo, row.cantidad, row.archivos, row.ultimo_archivo) == (
         "06", "I21", "masculino", 5, 2, "defweb_2022.csv")
+    only_null = [r for r in final.collect() if r.causa == "A01"][0]
+    assert (only_null.provincia, only_null.cantidad) == ("02", 0)
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark):

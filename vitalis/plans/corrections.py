@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import pad_code
-from vitalis.operators.strata import null_safe_keys
+from vitalis.operators.strata import null_safe_keys, sum_skip_null
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish
 from vitalis.sources.tables import read_table
@@ -34,9 +34,10 @@ def stratum_columns() -> list[F.Column]:
 
 
 def death_strata(deaths: DataFrame) -> DataFrame:
-    """Summed deaths per normalised stratum (exact repeats once; null counts add nothing)."""
+    """Summed deaths per normalised stratum (exact repeats once; null counts add nothing, so
+    a stratum whose counts are all null sums to 0)."""
     rows = deaths.dropDuplicates().select(*stratum_columns(), "cantidad")
-    return rows.groupBy(*STRATUM).agg(F.sum("cantidad").alias("cantidad"))
+    return rows.groupBy(*STRATUM).agg(sum_skip_null("cantidad").alias("cantidad"))
 
 
 def ranked_corrections(corrections: DataFrame) -> DataFrame:

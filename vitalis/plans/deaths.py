@@ -13,7 +13,7 @@ from vitalis.functions.measures import ratio
 from vitalis.functions.rules import EXCLUDED_PROVINCES, cause_group
 from vitalis.functions.text import cause_code, digits_to_long, pad_code
 from vitalis.operators.profile import profile_columns
-from vitalis.operators.strata import not_in
+from vitalis.operators.strata import not_in, sum_skip_null
 from vitalis.sources.tables import read_table
 
 COVID_CODE = "U07"
@@ -38,7 +38,7 @@ def _grouped_deaths(deaths: DataFrame) -> DataFrame:
 def deaths_by_cause_group_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """National deaths per year and cause group, provinces 98 and 99 left out."""
     rows = _grouped_deaths(read_table(spark, data_dir, "deaths")).filter(not_in("provincia", EXCLUDED_PROVINCES))
-    return rows.groupBy("anio", "grupo").agg(F.sum("cantidad").alias("defunciones"), F.count(F.lit(1)).alias("filas"))
+    return rows.groupBy("anio", "grupo").agg(sum_skip_null("cantidad").alias("defunciones"), F.count(F.lit(1)).alias("filas"))
 
 
 def excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def covid_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _grouped_deaths(read_table(spark, data_dir, "deaths"))
     covid = F.coalesce(F.col("codigo") == COVID_CODE, F.lit(False))
     agg = rows.groupBy("anio", "provincia").agg(
-        F.sum("cantidad").alias("defunciones"),
-        F.sum(F.when(covid, F.col("cantidad")).otherwise(F.lit(0))).alias("covid"),
+        sum_skip_null("cantidad").alias("defunciones"),
+        sum_skip_null(F.when(covid, F.col("cantidad"))).alias("covid"),
     )
     return agg.select("anio", "provincia", "defunciones", "covid", ratio("covid", "defunciones").alias("proporcion"))
 
@@ -82,7 +82,7 @@ def first_release(year: F.Column) -> F.Column:
 def late_registration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths of each year by release file, flagging later releases, with each file's share."""
     rows = read_table(spark, data_dir, "deaths").dropDuplicates()
-    agg = rows.groupBy("anio", "archivo").agg(F.sum("cantidad").alias("defunciones"), F.count(F.lit(1)).alias("filas"))
+    agg = rows.groupBy("anio", "archivo").agg(sum_skip_null("cantidad").alias("defunciones"), F.count(F.lit(1)).alias("filas"))
     year_total = F.sum("defunciones").over(Window.partitionBy("anio"))
     return agg.select(
         "anio", "archivo", (F.col("archivo") != first_release(F.col("anio"))).alias("tardio"),
@@ -138,7 +138,7 @@ def cause_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Death rows by the form of their cause code, to size the cleaning the codes need."""
     deaths = read_table(spark, data_dir, "deaths")
     return deaths.groupBy("anio", code_form(F.col("cie10_causa_id")).alias("forma")).agg(
-        F.count(F.lit(1)).alias("filas"), F.sum("cantidad").alias("defunciones")
+        F.count(F.lit(1)).alias("filas"), sum_skip_null("cantidad").alias("defunciones")
     )
 
 

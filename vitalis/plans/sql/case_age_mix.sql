@@ -11,7 +11,7 @@ g AS (
          WHEN id_grupo_etario = 8 THEN '5.20-24' WHEN id_grupo_etario = 9 THEN '6.25-34'
          WHEN id_grupo_etario = 10 THEN '7.35-44' WHEN id_grupo_etario = 11 THEN '8.45-64'
          WHEN id_grupo_etario = 12 THEN '9.+ de 65' ELSE 'Sin dato' END AS gredad,
-    sum(cantidad) AS casos
+    coalesce(sum(cantidad), 0) AS casos
   FROM c GROUP BY ALL
 )
 SELECT anio, id_prov_indec_residencia, evento, gredad, CAST(casos AS BIGINT) AS casos,

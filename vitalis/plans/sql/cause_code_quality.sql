@@ -7,5 +7,5 @@ SELECT anio,
        WHEN length(cie10_causa_id) = 4 THEN 'cuatro'
        WHEN regexp_matches(cie10_causa_id, '^[A-Z][0-9][0-9]$') THEN 'tres'
        ELSE 'otra' END AS forma,
-  count(*) AS filas, CAST(sum(cantidad) AS BIGINT) AS defunciones
+  count(*) AS filas, CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS defunciones
 FROM deaths GROUP BY ALL

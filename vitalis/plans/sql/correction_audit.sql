@@ -4,7 +4,7 @@ WITH s AS (
   SELECT anio,
     CASE WHEN regexp_matches(trim(jurisdiccion_de_residencia_id), '^[0-9]$')
          THEN '0' || trim(jurisdiccion_de_residencia_id) ELSE trim(jurisdiccion_de_residencia_id) END AS provincia,
-    upper(trim(cie10_causa_id)) AS causa, lower(trim(sexo)) AS sexo, grupo_edad, sum(cantidad) AS cantidad
+    upper(trim(cie10_causa_id)) AS causa, lower(trim(sexo)) AS sexo, grupo_edad, coalesce(sum(cantidad), 0) AS cantidad
   FROM (SELECT DISTINCT * FROM deaths) GROUP BY ALL
 ),
 c AS (

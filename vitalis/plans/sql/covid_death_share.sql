@@ -7,8 +7,8 @@ k AS (
   FROM d
 ),
 g AS (
-  SELECT anio, provincia, sum(cantidad) AS defunciones,
-         sum(CASE WHEN covid THEN cantidad ELSE 0 END) AS covid
+  SELECT anio, provincia, coalesce(sum(cantidad), 0) AS defunciones,
+         coalesce(sum(CASE WHEN covid THEN cantidad END), 0) AS covid
   FROM k GROUP BY anio, provincia
 )
 SELECT anio, provincia, CAST(defunciones AS BIGINT) AS defunciones, CAST(covid AS BIGINT) AS covid,

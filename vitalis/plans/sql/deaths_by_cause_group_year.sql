@@ -11,5 +11,5 @@ k AS (
          ELSE 'TLD' END AS grupo
   FROM (SELECT *, substr(upper(trim(cie10_causa_id)), 1, 3) AS c FROM d)
 )
-SELECT anio, grupo, CAST(sum(cantidad) AS BIGINT) AS defunciones, count(*) AS filas
+SELECT anio, grupo, CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS defunciones, count(*) AS filas
 FROM k WHERE prov NOT IN ('98', '99') GROUP BY anio, grupo

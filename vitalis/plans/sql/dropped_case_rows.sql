@@ -9,5 +9,5 @@ r AS (
     END AS reason
   FROM c
 )
-SELECT anio, reason, count(*) AS filas, CAST(sum(cantidad) AS BIGINT) AS casos
+SELECT anio, reason, count(*) AS filas, CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS casos
 FROM r WHERE reason IS NOT NULL GROUP BY anio, reason

@@ -1,6 +1,6 @@
 -- Deaths of each year by release file, later releases flagged, with each file's share.
 WITH g AS (
-  SELECT anio, archivo, sum(cantidad) AS defunciones, count(*) AS filas
+  SELECT anio, archivo, coalesce(sum(cantidad), 0) AS defunciones, count(*) AS filas
   FROM (SELECT DISTINCT * FROM deaths) GROUP BY anio, archivo
 )
 SELECT anio, archivo,

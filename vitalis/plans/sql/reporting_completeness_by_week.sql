@@ -5,11 +5,11 @@ WITH c AS (
   FROM (SELECT DISTINCT * FROM case_reports) WHERE sepi_min IS NOT NULL
 ),
 g AS (
-  SELECT anio, sepi_min, id_prov_indec_residencia, sum(cantidad) AS total,
-    sum(CASE WHEN t < s + 1 * 7 * 86400000000 THEN cantidad ELSE 0 END) AS h1,
-    sum(CASE WHEN t < s + 2 * 7 * 86400000000 THEN cantidad ELSE 0 END) AS h2,
-    sum(CASE WHEN t < s + 4 * 7 * 86400000000 THEN cantidad ELSE 0 END) AS h4,
-    sum(CASE WHEN t < s + 8 * 7 * 86400000000 THEN cantidad ELSE 0 END) AS h8
+  SELECT anio, sepi_min, id_prov_indec_residencia, coalesce(sum(cantidad), 0) AS total,
+    coalesce(sum(CASE WHEN t < s + 1 * 7 * 86400000000 THEN cantidad END), 0) AS h1,
+    coalesce(sum(CASE WHEN t < s + 2 * 7 * 86400000000 THEN cantidad END), 0) AS h2,
+    coalesce(sum(CASE WHEN t < s + 4 * 7 * 86400000000 THEN cantidad END), 0) AS h4,
+    coalesce(sum(CASE WHEN t < s + 8 * 7 * 86400000000 THEN cantidad END), 0) AS h8
   FROM c GROUP BY ALL
 )
 SELECT anio, sepi_min, id_prov_indec_residencia, CAST(total AS BIGINT) AS total,

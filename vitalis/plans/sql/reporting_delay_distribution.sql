@@ -8,7 +8,7 @@ WITH c AS (
 g AS (
   SELECT anio, evento,
          CAST(floor((epoch_us(reportado_en) - epoch_us(CAST(week_start AS TIMESTAMP))) / (7 * 86400000000.0)) AS INTEGER) AS delay_weeks,
-         sum(cantidad) AS casos
+         coalesce(sum(cantidad), 0) AS casos
   FROM c GROUP BY ALL
 )
 SELECT anio, evento, delay_weeks, CAST(casos AS BIGINT) AS casos,

@@ -26,7 +26,7 @@ from vitalis.functions.rules import (
     classify,
     event_label,
 )
-from vitalis.operators.strata import declared_grid
+from vitalis.operators.strata import declared_grid, sum_skip_null
 from vitalis.plans.population import department_bands, provincial_standard
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish, publish_bundle
@@ -117,7 +117,7 @@ def dropped_rows(cases: DataFrame, province: int = PANEL_PROVINCE) -> DataFrame:
         rows.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .groupBy("anio", "reason")
-        .agg(F.count(F.lit(1)).alias("filas"), F.sum("cantidad").alias("casos"))
+        .agg(F.count(F.lit(1)).alias("filas"), sum_skip_null("cantidad").alias("casos"))
     )
 
 
@@ -247,7 +247,7 @@ def case_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _clean_cases(read_table(spark, data_dir, "case_reports"))
     band = F.coalesce(classify("id_grupo_etario", CASE_AGE_BANDS), F.lit(NO_AGE_DATA))
     agg = rows.groupBy("anio", "id_prov_indec_residencia", "evento", band.alias("gredad")).agg(
-        F.sum("cantidad").alias("casos")
+        sum_skip_null("cantidad").alias("casos")
     )
     total = F.sum("casos").over(Window.partitionBy("anio", "id_prov_indec_residencia", "evento"))
     return agg.select("anio", "id_prov_indec_residencia", "evento", "gredad", "casos", ratio("casos", total).alias("proporcion"))
@@ -257,7 +257,7 @@ def cases_by_event_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cases by event and province with reporting departments and active weeks."""
     rows = _clean_cases(read_table(spark, data_dir, "case_reports"))
     return rows.groupBy("anio", "evento", "id_prov_indec_residencia").agg(
-        F.sum("cantidad").alias("casos"),
+        sum_skip_null("cantidad").alias("casos"),
         F.count_distinct("id_depto_indec_residencia").alias("departamentos"),
         F.count_distinct(F.when(F.col("cantidad") >= 1, F.col("sepi_min"))).alias("semanas"),
     )
@@ -273,7 +273,7 @@ def reporting_delay_distribution(spark: SparkSession, data_dir: str) -> DataFram
     """Cases by whole weeks between the start of their week and the report."""
     rows = _with_week_start(_clean_cases(read_table(spark, data_dir, "case_reports")))
     agg = rows.groupBy("anio", "evento", whole_weeks_between(F.col("__start"), "reportado_en").alias("delay_weeks")).agg(
-        F.sum("cantidad").alias("casos")
+        sum_skip_null("cantidad").alias("casos")
     )
     total = F.sum("casos").over(Window.partitionBy("anio", "evento"))
     return agg.select("anio", "evento", "delay_weeks", "casos", ratio("casos", total).alias("share"))
@@ -286,10 +286,10 @@ def reporting_completeness_by_week(spark: SparkSession, data_dir: str) -> DataFr
     """Share of each week's final count reported within 1, 2, 4 and 8 weeks of its start."""
     rows = _with_week_start(read_table(spark, data_dir, "case_reports").dropDuplicates())
     reported = F.unix_micros("reportado_en")
-    aggs = [F.sum("cantidad").alias("total")]
+    aggs = [sum_skip_null("cantidad").alias("total")]
     for k in COMPLETENESS_WEEKS:
         before = reported < F.col("__start") + F.lit(7 * k * MICROS_PER_DAY)
-        aggs.append(F.sum(F.when(before, F.col("cantidad")).otherwise(F.lit(0))).alias(f"hasta_{k}"))
+        aggs.append(sum_skip_null(F.when(before, F.col("cantidad"))).alias(f"hasta_{k}"))
     agg = rows.groupBy("anio", "sepi_min", "id_prov_indec_residencia").agg(*aggs)
     return agg.select(
         "anio", "sepi_min", "id_prov_indec_residencia", "total",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.measures import MICROS_PER_DAY, epi_week_start_micros
 from vitalis.functions.rules import event_label
+from vitalis.operators.strata import sum_skip_null
 from vitalis.plans.corrections import STRATUM, stratum_columns
 from vitalis.sources.tables import CASE_REPORTS, DEATHS
 from vitalis.streaming.incremental import add_nullable, land_new_rows, merge_delta, run_file_stream
@@ -25,7 +26,7 @@ STRATA_VALUES = ["cantidad", "archivos_set", "ultimo"]
 
 def _death_delta(rows: DataFrame) -> DataFrame:
     return rows.select(*stratum_columns(), "cantidad", "archivo", "cargado_en").groupBy(*STRATUM).agg(
-        F.sum("cantidad").alias("cantidad"),
+        sum_skip_null("cantidad").alias("cantidad"),
         F.array_sort(F.collect_set("archivo")).alias("archivos_set"),
         F.max(F.struct(F.col("cargado_en").alias("t"), F.col("archivo").alias("a"))).alias("ultimo"),
     )
@@ -81,7 +82,7 @@ def stream_weekly_cases(spark: SparkSession, landing_dir: str, state_root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         new_rows = land_new_rows(spark, batch, rows_root, batch_id)
         delta = new_rows.withColumn("evento", event_label("evento_nombre")).groupBy(*WEEKLY_KEYS).agg(
-            F.sum("cantidad").alias("casos"),
+            sum_skip_null("cantidad").alias("casos"),
             F.count(F.lit(1)).alias("reportes"),
             F.max("reportado_en").alias("ultimo_reporte"),
         )
@@ -120,8 +121,8 @@ def stream_cases_with_cutoff(spark: SparkSession, landing_dir: str, state_root:
         })
         rows.filter("__late").drop("__late").write.mode("overwrite").parquet(f"{late_root}/batch={batch_id}")
         delta = rows.groupBy(*CUTOFF_KEYS).agg(
-            F.sum(F.when(~F.col("__late"), F.col("cantidad")).otherwise(F.lit(0))).alias("casos"),
-            F.sum(F.when(F.col("__late"), F.col("cantidad")).otherwise(F.lit(0))).alias("casos_tardios"),
+            sum_skip_null(F.when(~F.col("__late"), F.col("cantidad"))).alias("casos"),
+            sum_skip_null(F.when(F.col("__late"), F.col("cantidad"))).alias("casos_tardios"),
         )
         merge_delta(spark, table, delta, CUTOFF_KEYS, CUTOFF_COMBINE, batch_id)
 
