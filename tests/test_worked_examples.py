@@ -108,3 +108,22 @@ def test_transposed_crosstab_one_row_per_band(spark, tmp_path):
     assert got[(2020, 1)] == ("menor_1", 2, None)
     assert got[(2020, 19)] == ("de_85_y_mas", 1, 1)
     assert got[(2021, 1)] == ("menor_1", 4, None)
+
+
+def test_completeness_of_a_week_with_only_missing_counts(spark, tmp_path):
+    # Made-up case reports of 2024, whose week 1 starts on Sunday 2023-12-31: in week 1 a report
+    # of 3 cases after two days (sent twice), 2 cases after twenty days and a missing count;
+    # in week 2 only missing counts.
+    utc = dt.timezone.utc
+
+    def report(week, n, day):
+        return (30, "008", 2024, week, 3, "x", "Dengue", n, "vigilancia_2024.csv", dt.datetime(2024, 1, day, tzinfo=utc))
+
+    rows = [report(1, 3, 2), report(1, 3, 2), report(1, 2, 20), report(1, None, 3), report(2, None, 8), report(2, None, 9)]
+    spark.createDataFrame(rows, CASE_REPORTS).write.parquet(str(tmp_path / "case_reports.parquet"))
+    got = {r.sepi_min: r for r in surveillance.reporting_completeness_by_week(spark, str(tmp_path)).collect()}
+    one, two = got[1], got[2]
+    assert (one.total, one.hasta_1, one.hasta_2, one.hasta_4, one.hasta_8) == (5, 3, 3, 5, 5)
+    assert (one.completo_1, one.completo_4) == (pytest.approx(0.6), pytest.approx(1.0))
+    assert (two.total, two.hasta_1, two.hasta_2, two.hasta_4, two.hasta_8) == (0, 0, 0, 0, 0)
+    assert (two.completo_1, two.completo_8) == (None, None)
