@@ -3,9 +3,11 @@
 Strata are the normalised (year, province, cause, sex, age) keys; nulls in a
 key match nulls. For each stratum only the latest correction applies (ties
 to the larger id): ``actualizar`` sets the count, adding the stratum when
-absent, and ``eliminar`` removes it. Corrections are few next to deaths, and
-both sides are aggregated to one row per stratum before the single
-null-safe join.
+absent, and ``eliminar`` removes it. Corrections are few next to deaths: the
+strata meet them only through inner, anti and semi joins whose other side is
+the corrections, materialised once and broadcast when their row count is
+under a bound, so the strata table is never shuffled for a merge or an
+audit. Above the bound the same joins run as shuffles.
 """
 
 from __future__ import annotations
@@ -21,6 +23,19 @@ from vitalis.sources.tables import read_table
 
 STRATUM = ["anio", "provincia", "causa", "sexo", "grupo_edad"]
 UPDATE, DELETE = "actualizar", "eliminar"
+# Winning corrections are broadcast to the strata when there are at most this many
+# (about 100 bytes a row); beyond it the joins shuffle both sides.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` materialised in the checkpoint folder, and whether it has at most ``max_rows`` rows."""
+    df = df.checkpoint(eager=True)
+    return df, df.limit(max_rows + 1).count() <= max_rows
+
+
+def _hint(small: bool):
+    return F.broadcast if small else (lambda df: df)
 
 
 def stratum_columns() -> list[F.Column]:
@@ -58,21 +73,44 @@ def ranked_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Strata after applying the winning corrections: ``STRATUM, cantidad, corregido``."""
-    winners = ranked_corrections(corrections).filter("wins").select(
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The latest correction of each stratum: ``STRATUM, __accion, __nuevo``."""
+    return ranked_corrections(corrections).filter("wins").select(
         *STRATUM, F.col("accion").alias("__accion"), F.col("cantidad").alias("__nuevo")
     )
-    joined = strata.alias("__s").join(winners.alias("__c"), null_safe_keys("__s", "__c", STRATUM), "full_outer")
-    keys = [F.coalesce(F.col(f"__s.{k}"), F.col(f"__c.{k}")).alias(k) for k in STRATUM]
-    action = F.col("__accion")
-    out = joined.select(
-        *keys,
-        F.when(action == UPDATE, F.col("__nuevo")).otherwise(F.col("__s.cantidad")).alias("cantidad"),
-        action.isNotNull().alias("corregido"),
-        action.alias("__accion"),
+
+
+def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Strata after applying the winning corrections: ``STRATUM, cantidad, corregido``.
+
+    A stratum no correction touches keeps its count and its ``corregido``
+    flag (false when ``strata`` has none). A touched stratum takes the new
+    count (``actualizar``) or is removed (``eliminar``); a corrected stratum
+    the table lacks is added. The strata are joined only to the winning
+    corrections (anti and inner joins), and the additions are found among
+    the corrections alone, so the strata are scanned, not shuffled, when the
+    corrections are broadcast.
+    """
+    winners, small = small_side(winning_corrections(corrections))
+    winners = _hint(small)(winners)
+    was = F.col("corregido") if "corregido" in strata.columns else F.lit(False)
+    base = strata.select(*STRATUM, "cantidad", was.alias("corregido")).alias("__s")
+    on = null_safe_keys("__s", "__c", STRATUM)
+    untouched = base.join(winners.alias("__c"), on, "left_anti").select(*STRATUM, "cantidad", "corregido")
+    hit = base.join(winners.alias("__c"), on, "inner")
+    action = F.col("__c.__accion")
+    kept = hit.filter(F.coalesce(action != DELETE, F.lit(True))).select(
+        *[F.col(f"__s.{k}").alias(k) for k in STRATUM],
+        F.when(action == UPDATE, F.col("__c.__nuevo")).otherwise(F.col("__s.cantidad")).alias("cantidad"),
+        F.lit(True).alias("corregido"),
+    )
+    # At most one stratum per winning correction, so bounded like the winners.
+    hit_keys = _hint(small)(hit.select(*[F.col(f"__s.{k}").alias(k) for k in STRATUM]))
+    absent = winners.alias("__c").join(hit_keys.alias("__h"), null_safe_keys("__c", "__h", STRATUM), "left_anti")
+    added = absent.filter(F.coalesce(F.col("__accion") != DELETE, F.lit(True))).select(
+        *STRATUM, F.when(F.col("__accion") == UPDATE, F.col("__nuevo")).alias("cantidad"), F.lit(True).alias("corregido"),
     )
-    return out.filter(F.coalesce(action != DELETE, F.lit(True))).drop("__accion")
+    return untouched.unionByName(kept).unionByName(added)
 
 
 def death_strata_corrected(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -98,13 +136,7 @@ def merge_corrections(spark: SparkSession, strata_path: str, corrections: DataFr
     current = spark.read.parquet(strata_path)
     years = corrections.select("anio").distinct()
     touched = current.join(F.broadcast(years), "anio", "left_semi")
-    previous = touched.select(*STRATUM, "cantidad", F.col("corregido").alias("__was"))
-    merged = apply_corrections(previous.drop("__was"), corrections)
-    kept = previous.alias("__p").join(merged.alias("__m"), null_safe_keys("__p", "__m", STRATUM), "right")
-    merged = kept.select(
-        *[F.col(f"__m.{k}").alias(k) for k in STRATUM], F.col("__m.cantidad").alias("cantidad"),
-        (F.col("__m.corregido") | F.coalesce(F.col("__p.__was"), F.lit(False))).alias("corregido"),
-    ).checkpoint(eager=True)
+    merged = apply_corrections(touched, corrections).checkpoint(eager=True)
     (merged.select(*STRATUM, "cantidad", "corregido").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("anio").parquet(strata_path))
 
@@ -117,7 +149,10 @@ def correction_audit_from(strata: DataFrame, corrections: DataFrame) -> DataFram
         *[F.col(f"__r.{k}").alias(k) for k in STRATUM], "__r.correccion_id", "__r.accion", "__r.wins",
         "__w.__win_accion", "__w.__win_n",
     )
-    marked = strata.withColumn("__present", F.lit(True))
+    keys, small = small_side(ranked.select(*STRATUM).distinct())
+    keys = _hint(small)(keys)
+    seen = strata.alias("__s").join(keys.alias("__k"), null_safe_keys("__s", "__k", STRATUM), "left_semi")
+    marked = seen.select(*STRATUM, "cantidad", F.lit(True).alias("__present"))
     joined = with_win.alias("__a").join(marked.alias("__d"), null_safe_keys("__a", "__d", STRATUM), "left")
     present = F.col("__d.__present").isNotNull()
     estado = F.when(~F.col("__a.wins"), F.lit("superseded")).when(present, F.lit("applied")).otherwise(F.lit("new"))
