@@ -61,6 +61,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ypll_by_age": causes.ypll_by_age,
     "ypll_index": causes.ypll_index,
     "cause_hierarchy_long": causes.cause_hierarchy_long,
+    "transposed_cause_crosstab": causes.transposed_cause_crosstab,
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
     "excess_deaths": deaths.excess_deaths,
     "covid_death_share": deaths.covid_death_share,
@@ -85,9 +86,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the report")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--partition-by", nargs="*", default=[])
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"vitalis-{args.report}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"vitalis-{args.report}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     ensure_checkpoint_dir(spark)
