@@ -114,3 +114,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_standardised_trend_reads_the_registrations_once(spark):
+    # Both the band and the all-ages figures come from one materialised aggregate, so the
+    # final plan reads no death registrations at all.
+    text = plan_text(mortality.age_standardised_trend(spark, sf_dir("sf0.001")))
+    assert "deaths.parquet" not in text
+    assert "population_history.parquet" in text
