@@ -143,3 +143,19 @@ def complete_strata(
             value = F.when(F.col("__f.__present").isNull(), F.lit(fill[c])).otherwise(value)
         out.append(value.alias(c))
     return joined.select(*out)
+
+
+# A side with at most this many rows (about 100 bytes each) may be broadcast; beyond it
+# joins shuffle both sides.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` materialised in the checkpoint folder, and whether it has at most ``max_rows`` rows."""
+    df = df.checkpoint(eager=True)
+    return df, df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(small: bool):
+    """``F.broadcast`` for a side checked to be small, else no hint."""
+    return F.broadcast if small else (lambda df: df)

@@ -16,26 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import pad_code
-from vitalis.operators.strata import null_safe_keys, sum_skip_null
+from vitalis.operators.strata import broadcast_if, null_safe_keys, small_side, sum_skip_null
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish
 from vitalis.sources.tables import read_table
 
 STRATUM = ["anio", "provincia", "causa", "sexo", "grupo_edad"]
 UPDATE, DELETE = "actualizar", "eliminar"
-# Winning corrections are broadcast to the strata when there are at most this many
-# (about 100 bytes a row); beyond it the joins shuffle both sides.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` materialised in the checkpoint folder, and whether it has at most ``max_rows`` rows."""
-    df = df.checkpoint(eager=True)
-    return df, df.limit(max_rows + 1).count() <= max_rows
-
-
-def _hint(small: bool):
-    return F.broadcast if small else (lambda df: df)
 
 
 def stratum_columns() -> list[F.Column]:
@@ -92,7 +79,7 @@ def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
     corrections are broadcast.
     """
     winners, small = small_side(winning_corrections(corrections))
-    winners = _hint(small)(winners)
+    winners = broadcast_if(small)(winners)
     was = F.col("corregido") if "corregido" in strata.columns else F.lit(False)
     base = strata.select(*STRATUM, "cantidad", was.alias("corregido")).alias("__s")
     on = null_safe_keys("__s", "__c", STRATUM)
@@ -105,7 +92,7 @@ def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
         F.lit(True).alias("corregido"),
     )
     # At most one stratum per winning correction, so bounded like the winners.
-    hit_keys = _hint(small)(hit.select(*[F.col(f"__s.{k}").alias(k) for k in STRATUM]))
+    hit_keys = broadcast_if(small)(hit.select(*[F.col(f"__s.{k}").alias(k) for k in STRATUM]))
     absent = winners.alias("__c").join(hit_keys.alias("__h"), null_safe_keys("__c", "__h", STRATUM), "left_anti")
     added = absent.filter(F.coalesce(F.col("__accion") != DELETE, F.lit(True))).select(
         *STRATUM, F.when(F.col("__accion") == UPDATE, F.col("__nuevo")).alias("cantidad"), F.lit(True).alias("corregido"),
@@ -150,7 +137,7 @@ def correction_audit_from(strata: DataFrame, corrections: DataFrame) -> DataFram
         "__w.__win_accion", "__w.__win_n",
     )
     keys, small = small_side(ranked.select(*STRATUM).distinct())
-    keys = _hint(small)(keys)
+    keys = broadcast_if(small)(keys)
     seen = strata.alias("__s").join(keys.alias("__k"), null_safe_keys("__s", "__k", STRATUM), "left_semi")
     marked = seen.select(*STRATUM, "cantidad", F.lit(True).alias("__present"))
     joined = with_win.alias("__a").join(marked.alias("__d"), null_safe_keys("__a", "__d", STRATUM), "left")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from vitalis.operators.strata import null_safe_keys
+from vitalis.operators.strata import broadcast_if, null_safe_keys, small_side
 
 BATCH_COL = "__batch"
 
@@ -82,29 +82,35 @@ def merge_delta(spark: SparkSession, table_path: str, delta: DataFrame, keys: Se
 
     ``combine[c](old, new)`` gives the merged value of column ``c``; a key
     present on one side only keeps that side's values. Partitions that
-    already absorbed this batch are left alone.
+    already absorbed this batch are left alone. The table meets the delta
+    only through anti and inner joins, and new keys are found among the
+    delta alone; when the delta is small enough to broadcast (checked by
+    counting it) the table's partitions are scanned, not shuffled.
     """
     values = list(combine)
     current = try_read(spark, table_path)
     if current is None:
-        merged = delta.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        merged = delta.select(*keys, *values).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
     else:
         years = delta.select(partition).distinct()
         touched = current.join(F.broadcast(years), partition, "left_semi")
         done = (touched.groupBy(partition).agg(F.max(BATCH_COL).alias("__last"))
                 .filter(F.col("__last") >= batch_id).select(partition))
-        delta = delta.join(F.broadcast(done), partition, "left_anti").withColumn("__present", F.lit(True))
-        old = touched.join(F.broadcast(delta.select(partition).distinct()), partition, "left_semi")
-        joined = old.alias("__o").join(delta.alias("__d"), null_safe_keys("__o", "__d", keys), "full_outer")
-        key_cols = [F.coalesce(F.col(f"__o.{k}"), F.col(f"__d.{k}")).alias(k) for k in keys]
-        in_old = F.col(f"__o.{BATCH_COL}").isNotNull()
-        in_new = F.col("__d.__present").isNotNull()
-        val_cols = [
-            F.when(in_old & in_new, fn(F.col(f"__o.{c}"), F.col(f"__d.{c}")))
-            .when(in_old, F.col(f"__o.{c}")).otherwise(F.col(f"__d.{c}")).alias(c)
-            for c, fn in combine.items()
-        ]
-        merged = joined.select(*key_cols, *val_cols, F.lit(batch_id).cast("long").alias(BATCH_COL))
+        pending, small = small_side(delta.join(F.broadcast(done), partition, "left_anti").select(*keys, *values))
+        hint = broadcast_if(small)
+        old = touched.join(F.broadcast(pending.select(partition).distinct()), partition, "left_semi").alias("__o")
+        on = null_safe_keys("__o", "__d", keys)
+        untouched = old.join(hint(pending).alias("__d"), on, "left_anti").select(*keys, *values)
+        hit = old.join(hint(pending).alias("__d"), on, "inner")
+        combined = hit.select(
+            *[F.col(f"__o.{k}").alias(k) for k in keys],
+            *[fn(F.col(f"__o.{c}"), F.col(f"__d.{c}")).alias(c) for c, fn in combine.items()],
+        )
+        # Keys are unique on both sides, so the matched keys are bounded like the delta.
+        hit_keys = hint(hit.select(*[F.col(f"__o.{k}").alias(k) for k in keys]))
+        fresh = pending.alias("__d").join(hit_keys.alias("__h"), null_safe_keys("__d", "__h", keys), "left_anti")
+        merged = (untouched.unionByName(combined).unionByName(fresh.select(*keys, *values))
+                  .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
     merged = merged.select(*keys, *values, BATCH_COL).checkpoint(eager=True)
     if merged.isEmpty():
         return
