@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,10 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
-_SEED = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# Texts are hashed in slices of about so many bytes, which bounds the memory of a very long one.
+_SLICE = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,37 +40,63 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=8)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The base's powers 0 to size - 1 modulo 2 ** 64, and their inverses."""
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(size, base, dtype=np.uint64)
+        steps[0] = 1
+        out.append(np.multiply.accumulate(steps))
+    return out[0], out[1]
+
+
+def _slices(raw: bytes) -> Iterator[bytes]:
+    """Pieces of about a slice's length that end where a word ends."""
+    at = 0
+    while at < len(raw):
+        end = at + _SLICE
+        while end < len(raw) and not _IS_SPACE[raw[end]]:
+            end += 1
+        yield raw[at:end]
+        at = end
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, A-Z lower-cased; equal words have equal hashes in every process.
 
     Words are the runs of UTF-8 bytes between ASCII white space, which are the
-    runs of characters between it. A word's hash is a polynomial of its bytes.
+    runs of characters between it. A word's hash is a polynomial of its bytes,
+    taken from running sums over the text.
     """
-    raw = np.frombuffer(b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", dtype=np.uint8)
-    gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-    start, end = edge[::2], edge[1::2]
-    if not len(start):
-        return np.empty(0, dtype=np.uint64)
-    size = end - start
-    inside = np.flatnonzero(~gap)
-    first = np.cumsum(size) - size
-    place = np.arange(len(inside)) - np.repeat(first, size)
-    power = np.multiply.accumulate(np.full(int(size.max()), _SEED, dtype=np.uint64))
-    terms = (raw[inside].astype(np.uint64) + np.uint64(1)) * power[place]
-    return mix(np.add.reduceat(terms, first) + size.astype(np.uint64))
+    found = []
+    for piece in _slices(text.encode("utf-8", "surrogatepass").lower()):
+        raw = np.frombuffer(b" " + piece + b" ", dtype=np.uint8)
+        space = _IS_SPACE[raw]
+        edge = np.flatnonzero(space[1:] != space[:-1])
+        before, last = edge[::2], edge[1::2]
+        power, inverse = _powers(1 << (len(raw) - 1).bit_length())
+        sums = np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[: len(raw)])
+        found.append(mix((sums[last] - sums[before]) * inverse[before] + (last - before).astype(np.uint64)))
+    return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
 def shingle_hashes(words: np.ndarray, length: int = 5) -> np.ndarray:
     """A hash for each run of ``length`` words; a shorter text counts as one run, no words as none."""
-    if not len(words):
+    length = min(length, len(words))
+    if not length:
         return words
-    if len(words) < length:
-        length = len(words)
-    out = np.zeros(len(words) - length + 1, dtype=np.uint64)
+    out = np.full(len(words) - length + 1, length, dtype=np.uint64)
     for k in range(length):
-        out = mix(out + words[k : k + len(out)]) + np.uint64(length)
-    return out
+        out += words[k : k + len(out)] * _powers(16)[0][k + 1]
+    return mix(out)
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """For each value, whether it is in the sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def shingle_set(text: str | None, length: int = 5) -> np.ndarray:
