@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +93,13 @@ def shingle_hashes(words: np.ndarray, length: int = 5) -> np.ndarray:
     return mix(out)
 
 
+def slices(batch: pd.DataFrame, chars: int = 8_000_000) -> Iterator[pd.DataFrame]:
+    """Parts of a batch with about ``chars`` characters of text each, so that work space stays bounded."""
+    part = batch["text"].str.len().fillna(0).cumsum() // chars
+    for _, rows in batch.groupby(part.to_numpy(), sort=False):
+        yield rows
+
+
 def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """For each value, whether it is in the sorted array."""
     if not len(ordered):
