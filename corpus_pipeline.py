@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalis.llm.boilerplate import drop_boilerplate
 from vitalis.llm.common import read_documents
+from vitalis.llm.contamination import drop_contaminated
+from vitalis.llm.language import keep_known_languages
+from vitalis.llm.near_copies import keep_one_of_each_group
+from vitalis.llm.pieces import encode_stage
 from vitalis.session import work_dir
 
-STAGES: list = []
+STAGES = [
+    ("language", keep_known_languages),
+    ("lines", drop_boilerplate),
+    ("near_copies", keep_one_of_each_group),
+    ("benchmark", drop_contaminated),
+    ("pieces", encode_stage),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
