@@ -31,8 +31,8 @@ from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir, work_dir
 
 BITS = 1024
-# Postings that one task sorts at a time, and members of one tile.
-PACK_ROWS, TILE_ROWS = 4_000_000, 4_000
+# Postings that one task sorts at a time, members of one tile, and rows of tiles that one call compares.
+PACK_ROWS, TILE_ROWS, CALL_ROWS = 4_000_000, 4_000, 50_000
 
 
 def least_shared(size: int | np.ndarray) -> int | np.ndarray:
@@ -138,6 +138,14 @@ def rare_lists(shared: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lists(lists: DataFrame) -> DataFrame:
+    """``lists`` without those that have the same items as another one; copies share dozens of shingles."""
+    total = F.sum(F.xxhash64("item").cast("decimal(38,0)"))
+    members = lists.groupBy("shingle").agg(total.alias("members"), F.count(F.lit(1)).alias("items")).where("items > 1")
+    kept = members.groupBy("members", "items").agg(F.min("shingle").alias("shingle")).select("shingle")
+    return lists.join(kept, "shingle")
+
+
 def item_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """(item, size, bits, shingles) of the texts with the given row keys, one for each item."""
     rows, small = small_side(rows)
@@ -205,23 +213,35 @@ def tile_pairs(lists: DataFrame, bits: DataFrame, tile_rows: int = TILE_ROWS) ->
                 "item", "group", "size", "bits", "cell", (F.col("own") < F.col("band")).alias("guest"))
     )
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        item, group, size, guest, cell = (tile[c].to_numpy() for c in ("item", "group", "size", "guest", "cell"))
-        bits = np.stack(tile["bits"].to_list()).view(np.uint64)  # numpy counts the bits of absolute values
-        one_cell = tile["low"].iloc[0] == tile["high"].iloc[0]
-        found = []
-        for i in range(len(tile) - 1):
-            j = np.arange(i + 1, len(tile))
-            j = j[(group[j] != group[i]) & ~(guest[j] & guest[i]) & (one_cell | (cell[j] != cell[i]))
-                  & (np.minimum(size[j], size[i]) * 4 >= np.maximum(size[j], size[i]) * 3)]
-            total = size[j] + size[i]
-            j = j[(total - np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)) * 7 >= total * 6]
-            found.append(np.stack([np.minimum(item[j], item[i]), np.maximum(item[j], item[i])], axis=1))
-        pairs = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
-
-    tiles = placed.groupBy("shingle", "band", "low", "high")
-    return tiles.applyInPandas(compare, "a long, b long").distinct()
+    tiles = ["shingle", "band", "low", "high"]
+    # One call takes many small tiles.
+    calls = max(1, placed.count() // CALL_ROWS)
+    return placed.groupBy(F.pmod(F.xxhash64(*tiles), F.lit(calls))).applyInPandas(
+        lambda rows: compare_tiles(rows, tiles), "a long, b long").distinct()
+
+
+def compare_tiles(rows: pd.DataFrame, tiles: list[str]) -> pd.DataFrame:
+    """The pairs (a, b) of items in one tile, but of different groups, that sizes and bitmaps allow to link."""
+    rows = rows.sort_values(tiles)
+    item, group, size, guest, cell, low, high = (
+        rows[c].to_numpy() for c in ("item", "group", "size", "guest", "cell", "low", "high"))
+    bits = np.stack(rows["bits"].to_list()).view(np.uint64)  # numpy counts the bits of absolute values
+    start = np.flatnonzero(np.append(True, (rows[tiles].to_numpy()[1:] != rows[tiles].to_numpy()[:-1]).any(axis=1)))
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for first, end in zip(start, np.append(start[1:], len(rows))):
+        if (group[first:end] == group[first]).all():
+            continue
+        block = max(1, 65_536 // (end - first))
+        for at in range(first, end, block):
+            i, j = np.arange(at, min(at + block, end))[:, None], np.arange(at, end)[None, :]
+            near = ((j > i) & (group[i] != group[j]) & ~(guest[i] & guest[j]) & ((low[i] == high[i]) | (cell[i] != cell[j]))
+                    & (np.minimum(size[i], size[j]) * 4 >= np.maximum(size[i], size[j]) * 3))
+            i, j = (x + at for x in np.nonzero(near))
+            differing = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+            near = (size[i] + size[j] - differing) * 7 >= (size[i] + size[j]) * 6
+            a, b = item[i[near]], item[j[near]]
+            found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
 def group_near_copies(docs: DataFrame, hub_turns: int = 2) -> DataFrame:
@@ -238,7 +258,7 @@ def group_near_copies(docs: DataFrame, hub_turns: int = 2) -> DataFrame:
     # About a third of a set leads, and a pack is sorted by one task.
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     packs = max(1, -(-total // (3 * PACK_ROWS)), spark.sparkContext.defaultParallelism)
-    lists = rare_lists(shared_shingles(docs, int(packs)).checkpoint()).checkpoint()
+    lists = distinct_lists(rare_lists(shared_shingles(docs, int(packs)).checkpoint()).checkpoint()).checkpoint()
     first_rows = rows.where("n_shingles > 0").groupBy("item").agg(F.min("row_key").alias("row_key"))
     folder = work_dir(spark, "near-copies", fresh=True)
     item_sets(docs, first_rows.join(lists.select("item").distinct(), "item", "left_semi").select("row_key")).write.parquet(folder)
