@@ -93,7 +93,7 @@ def shingle_hashes(words: np.ndarray, length: int = 5) -> np.ndarray:
     return mix(out)
 
 
-def slices(batch: pd.DataFrame, chars: int = 8_000_000) -> Iterator[pd.DataFrame]:
+def slices(batch: pd.DataFrame, chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """Parts of a batch with about ``chars`` characters of text each, so that work space stays bounded."""
     part = batch["text"].str.len().fillna(0).cumsum() // chars
     for _, rows in batch.groupby(part.to_numpy(), sort=False):

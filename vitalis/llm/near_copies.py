@@ -32,7 +32,7 @@ from vitalis.session import ensure_checkpoint_dir, work_dir
 
 BITS = 1024
 # Postings that one task sorts at a time, members of one tile, and rows of tiles that one call compares.
-PACK_ROWS, TILE_ROWS, CALL_ROWS = 4_000_000, 4_000, 50_000
+PACK_ROWS, TILE_ROWS, CALL_ROWS = 1_000_000, 4_000, 50_000
 
 
 def least_shared(size: int | np.ndarray) -> int | np.ndarray:
