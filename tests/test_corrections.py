@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows
@@ -94,3 +95,18 @@ def test_strata_are_not_shuffled_when_corrections_are_few(spark, tables):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_removing_the_only_stratum_of_a_year_empties_it(spark, scratch):
+    # Made-up strata: the year 2010 has one, which a correction removes.
+    rows = [(2010, "06", "I21", "masculino", "01", 4), (2011, "06", "I21", "masculino", "01", 5)]
+    strata = spark.createDataFrame(rows, "anio int, a string, b string, c string, d string, cantidad long").toDF(
+        *corrections.STRATUM, "cantidad").withColumn("corregido", F.lit(False))
+    strata.write.partitionBy("anio").parquet(f"{scratch}/strata")
+    fix = {"correccion_id": 1, "anio": 2010, "jurisdiccion_de_residencia_id": "06", "cie10_causa_id": "I21",
+           "sexo": "masculino", "grupo_edad": "01", "accion": "eliminar", "cantidad": None, "corregido_en": None}
+    fixes = spark.createDataFrame([tuple(fix[n] for n in DEATH_CORRECTIONS.fieldNames())], DEATH_CORRECTIONS)
+    for _ in range(2):
+        corrections.merge_corrections(spark, f"{scratch}/strata", fixes)
+        left = corrections.read_strata(spark, f"{scratch}/strata").collect()
+        assert [(r.anio, r.cantidad, r.corregido) for r in left] == [(2011, 5, False)]

@@ -1,5 +1,6 @@
 """Text scans, workbook decoding and sinks on small files written by the tests."""
 
+import pytest
 import os
 
 from vitalis.sources import text
@@ -101,3 +102,10 @@ def test_projection_block_positions(spark):
     row = out.filter("id_edad = 22").first()
     assert row.codigo == 2 and row.localidad == "Ciudad Capital" and row.gredad == "22.Total"
     assert [r.sheet for r in rejected_sheets(df).collect()] == ["06-Bad Sheet"]
+
+
+def test_whitespace_table_raises_on_a_line_with_a_missing_field(spark, scratch):
+    content = 'ano codigo localidad sexo gredad poblacion\n1 1990 2 "Ciudad Capital" "Ambos sexos" 65653\n'
+    write(f"{scratch}/w/poblacion.txt", content)
+    with pytest.raises(Exception, match="expected a row name and 6 fields"):
+        text.scan_whitespace_table(spark, f"{scratch}/w", POPULATION_HISTORY).collect()

@@ -105,7 +105,7 @@ def crude_birth_rate(spark: SparkSession, data_dir: str, first_year: int = 2020,
         .agg(F.sum("value").alias("poblacion"))
     )
     pop = estimated.unionByName(projected)
-    out = births.join(pop, ["ANIO", "PROVRES"], "left")
+    out = births.withColumn("PROVRES", pad_code("PROVRES")).join(pop, ["ANIO", "PROVRES"], "left")
     return out.select("ANIO", "PROVRES", "nacimientos", "poblacion", ratio("nacimientos", "poblacion", 1000).alias("tasa"))
 
 

@@ -115,17 +115,27 @@ def death_strata_corrected(spark: SparkSession, data_dir: str, out_root: str | N
     base = publish(death_strata(deaths).withColumn("corregido", F.lit(False)), strata_path, ["anio"])
     publish(correction_audit_from(base.drop("corregido"), corrections), f"{root}/audit")
     merge_corrections(spark, strata_path, corrections)
-    return spark.read.parquet(strata_path).select(*STRATUM, "cantidad", "corregido")
+    return read_strata(spark, strata_path)
+
+
+def read_strata(spark: SparkSession, strata_path: str) -> DataFrame:
+    """The strata of a corrected table, without the row that marks each merged year."""
+    return spark.read.parquet(strata_path).where("corregido is not null").select(*STRATUM, "cantidad", "corregido")
 
 
 def merge_corrections(spark: SparkSession, strata_path: str, corrections: DataFrame) -> None:
-    """Apply corrections to a strata table partitioned by year, rewriting only touched years."""
-    current = spark.read.parquet(strata_path)
-    years = corrections.select("anio").distinct()
-    touched = current.join(F.broadcast(years), "anio", "left_semi")
-    merged = apply_corrections(touched, corrections).checkpoint(eager=True)
-    (merged.select(*STRATUM, "cantidad", "corregido").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("anio").parquet(strata_path))
+    """Apply corrections to a strata table partitioned by year, reading and rewriting only touched years.
+
+    Each rewritten year also gets one marker row (``corregido`` null), so that
+    a year whose strata were all removed is replaced too.
+    """
+    found = [r["anio"] for r in corrections.select("anio").distinct().collect()]  # a few dozen years at most
+    years = F.col("anio").isin([y for y in found if y is not None])
+    touched = read_strata(spark, strata_path).where(years | F.col("anio").isNull() if None in found else years)
+    merged = apply_corrections(touched, corrections)
+    marks = touched.select("anio").distinct().select(*[F.col(c) if c == "anio" else F.lit(None).alias(c) for c in merged.columns])
+    out = merged.unionByName(marks).select(*STRATUM, "cantidad", "corregido").checkpoint(eager=True)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio").parquet(strata_path)
 
 
 def correction_audit_from(strata: DataFrame, corrections: DataFrame) -> DataFrame:

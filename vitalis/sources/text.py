@@ -88,13 +88,17 @@ def scan_whitespace_table(spark: SparkSession, path: str | Sequence[str],
                           schema: T.StructType = POPULATION_HISTORY) -> DataFrame:
     """A whitespace-separated table with quoted strings, a header line and row names.
 
-    Each data line is a row name followed by one field per column; the
-    header line has one field fewer and is dropped, as is the row name.
+    Each data line is a row name followed by one field per column. The header
+    line, which holds the column names, is dropped, as are empty lines and the
+    row names. A line with another number of fields raises an error that shows it.
     """
     lines = spark.read.text(path if isinstance(path, str) else list(path))
-    tokens = lines.select(F.regexp_extract_all("value", F.lit(_TOKEN), 0).alias("t"))
+    tokens = lines.select("value", F.regexp_extract_all("value", F.lit(_TOKEN), 0).alias("t"))
     width = len(schema.fields)
-    rows = tokens.filter(F.size("t") == width + 1)
+    names = F.array(*[F.lit(name) for name in schema.fieldNames()])
+    is_header = F.transform("t", lambda x: F.btrim(x, F.lit('"'))) == names
+    wrong = F.raise_error(F.concat(F.lit(f"expected a row name and {width} fields: "), "value")).cast("array<string>")
+    rows = tokens.filter((F.size("t") > 0) & ~is_header).select(F.when(F.size("t") == width + 1, F.col("t")).otherwise(wrong).alias("t"))
     cols = []
     for i, field in enumerate(schema.fields, start=2):
         raw = F.element_at("t", i)
