@@ -105,3 +105,19 @@ def test_weekly_cases_count_late_reports_in_their_week(spark):
     cut = {(r.sepi_min, r.evento): (r.casos, r.casos_tardios) for r in jobs.stream_cases_with_cutoff(spark, landing, cut_state).collect()}
     assert cut == {(1, "Dengue"): (2, 5)}
     assert spark.read.parquet(f"{cut_state}/late").count() == 1
+
+
+def test_a_file_delivered_twice_changes_nothing_and_later_files_load(spark, scratch):
+    landing, state = f"{scratch}/in", f"{scratch}/state"
+    os.makedirs(landing)
+    assert jobs.load_deaths_incrementally(spark, landing, state).count() == 0
+    drop_file(landing, "a.parquet", FILE_A, DEATHS, 1)
+    once = jobs.load_deaths_incrementally(spark, landing, state).collect()
+    drop_file(landing, "a-again.parquet", FILE_A, DEATHS, 2)
+    assert_same_rows(jobs.load_deaths_incrementally(spark, landing, state).collect(), once)
+    drop_file(landing, "b.parquet", FILE_B, DEATHS, 3)
+    both = f"{scratch}/both"
+    drop_file(both, "a.parquet", FILE_A, DEATHS, 1)
+    drop_file(both, "b.parquet", FILE_B, DEATHS, 2)
+    expected = jobs.load_deaths_incrementally(spark, both, f"{scratch}/other").collect()
+    assert_same_rows(jobs.load_deaths_incrementally(spark, landing, state).collect(), expected)

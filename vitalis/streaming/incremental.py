@@ -33,24 +33,32 @@ BATCH_COL = "__batch"
 
 
 def try_read(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
-    """Read Parquet at ``path``, or None when nothing was written there yet."""
+    """Read Parquet at ``path``, or None when nothing was written there yet. Other errors are raised."""
     try:
         reader = spark.read
         if base_path:
             reader = reader.option("basePath", base_path)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; before anything was written there, an empty one with ``schema``."""
+    found = try_read(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_id: int,
                   partition: str = "anio", narrow_by: Sequence[str] = ("archivo",)) -> DataFrame:
     """Land the batch's rows not seen in earlier batches; return them (read back).
 
-    Exact repeats agree on every column, so earlier rows are only compared
-    when they share the batch's years (partition pruning) and its values of
-    ``narrow_by`` (such as the release file); both key sets are tiny and
-    broadcast.
+    Exact repeats agree on every column, so earlier rows are only read from the
+    batch's years (a batch has few, and they prune the partitions) and compared
+    when they share its values of ``narrow_by`` (such as the release file). A
+    batch of known rows only lands nothing and gives an empty result.
     """
     columns = batch.columns
     rows = batch.dropDuplicates()
@@ -58,13 +66,15 @@ def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_i
     if prior is not None:
         keys = [partition, *[c for c in narrow_by if c in columns]]
         seen_keys = rows.select(*keys).distinct()
-        prior = (prior.filter(F.col("batch") < batch_id)
+        years = [r[0] for r in rows.select(partition).distinct().collect()]
+        same_year = F.col(partition).isin([y for y in years if y is not None])
+        prior = (prior.filter((F.col("batch") < batch_id) & (same_year | F.col(partition).isNull() if None in years else same_year))
                  .join(F.broadcast(seen_keys), null_safe_keys_plain(prior, seen_keys, keys), "left_semi")
                  .select(*columns))
         rows = rows.alias("__n").join(prior.alias("__p"), null_safe_keys("__n", "__p", columns), "left_anti")
     target = f"{rows_root}/batch={batch_id}"
     rows.select(*columns).write.mode("overwrite").partitionBy(partition).parquet(target)
-    return spark.read.parquet(target).select(*columns)
+    return spark.read.schema(batch.schema).parquet(target).select(*columns)
 
 
 def null_safe_keys_plain(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

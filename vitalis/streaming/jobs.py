@@ -17,7 +17,7 @@ from vitalis.functions.rules import event_label
 from vitalis.operators.strata import sum_skip_null
 from vitalis.plans.corrections import STRATUM, stratum_columns
 from vitalis.sources.tables import CASE_REPORTS, DEATHS
-from vitalis.streaming.incremental import add_nullable, land_new_rows, merge_delta, run_file_stream
+from vitalis.streaming.incremental import add_nullable, land_new_rows, merge_delta, read_or_empty, run_file_stream
 
 # ------------------------------------------------------------ death strata
 
@@ -59,7 +59,8 @@ def load_deaths_incrementally(spark: SparkSession, landing_dir: str, state_root:
 
 
 def death_strata_view(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
+    empty = _death_delta(spark.createDataFrame([], DEATHS))
+    return read_or_empty(spark, table, empty.schema).select(
         *STRATUM, "cantidad", F.size("archivos_set").alias("archivos"), F.col("ultimo.a").alias("ultimo_archivo")
     )
 
@@ -74,6 +75,14 @@ WEEKLY_COMBINE = {
 }
 
 
+def _weekly_delta(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("evento", event_label("evento_nombre")).groupBy(*WEEKLY_KEYS).agg(
+        sum_skip_null("cantidad").alias("casos"),
+        F.count(F.lit(1)).alias("reportes"),
+        F.max("reportado_en").alias("ultimo_reporte"),
+    )
+
+
 def stream_weekly_cases(spark: SparkSession, landing_dir: str, state_root: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Weekly case counts kept current as report files arrive; late reports count in their week."""
@@ -81,15 +90,11 @@ def stream_weekly_cases(spark: SparkSession, landing_dir: str, state_root: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_rows = land_new_rows(spark, batch, rows_root, batch_id)
-        delta = new_rows.withColumn("evento", event_label("evento_nombre")).groupBy(*WEEKLY_KEYS).agg(
-            sum_skip_null("cantidad").alias("casos"),
-            F.count(F.lit(1)).alias("reportes"),
-            F.max("reportado_en").alias("ultimo_reporte"),
-        )
-        merge_delta(spark, table, delta, WEEKLY_KEYS, WEEKLY_COMBINE, batch_id)
+        merge_delta(spark, table, _weekly_delta(new_rows), WEEKLY_KEYS, WEEKLY_COMBINE, batch_id)
 
     run_file_stream(spark, landing_dir, CASE_REPORTS, f"{state_root}/checkpoint", process, max_files_per_trigger)
-    return spark.read.parquet(table).select(*WEEKLY_KEYS, "casos", "reportes", "ultimo_reporte")
+    empty = _weekly_delta(spark.createDataFrame([], CASE_REPORTS))
+    return read_or_empty(spark, table, empty.schema).select(*WEEKLY_KEYS, "casos", "reportes", "ultimo_reporte")
 
 
 # -------------------------------------------------------- lateness cutoff
@@ -105,6 +110,19 @@ def is_late(days: int = LATE_AFTER_DAYS) -> F.Column:
     return F.unix_micros("reportado_en") > start + F.lit(days * MICROS_PER_DAY)
 
 
+def _cutoff_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("sepi_min").isNotNull()).withColumns({
+        "evento": event_label("evento_nombre"), "__late": is_late(),
+    })
+
+
+def _cutoff_delta(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CUTOFF_KEYS).agg(
+        sum_skip_null(F.when(~F.col("__late"), F.col("cantidad"))).alias("casos"),
+        sum_skip_null(F.when(F.col("__late"), F.col("cantidad"))).alias("casos_tardios"),
+    )
+
+
 def stream_cases_with_cutoff(spark: SparkSession, landing_dir: str, state_root: str,
                              max_files_per_trigger: int = 1) -> DataFrame:
     """Weekly timely and late case counts; late reports are also kept in a side table.
@@ -116,15 +134,10 @@ def stream_cases_with_cutoff(spark: SparkSession, landing_dir: str, state_root:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_rows = land_new_rows(spark, batch, rows_root, batch_id)
-        rows = new_rows.filter(F.col("sepi_min").isNotNull()).withColumns({
-            "evento": event_label("evento_nombre"), "__late": is_late(),
-        })
+        rows = _cutoff_rows(new_rows)
         rows.filter("__late").drop("__late").write.mode("overwrite").parquet(f"{late_root}/batch={batch_id}")
-        delta = rows.groupBy(*CUTOFF_KEYS).agg(
-            sum_skip_null(F.when(~F.col("__late"), F.col("cantidad"))).alias("casos"),
-            sum_skip_null(F.when(F.col("__late"), F.col("cantidad"))).alias("casos_tardios"),
-        )
-        merge_delta(spark, table, delta, CUTOFF_KEYS, CUTOFF_COMBINE, batch_id)
+        merge_delta(spark, table, _cutoff_delta(rows), CUTOFF_KEYS, CUTOFF_COMBINE, batch_id)
 
     run_file_stream(spark, landing_dir, CASE_REPORTS, f"{state_root}/checkpoint", process, max_files_per_trigger)
-    return spark.read.parquet(table).select(*CUTOFF_KEYS, "casos", "casos_tardios")
+    empty = _cutoff_delta(_cutoff_rows(spark.createDataFrame([], CASE_REPORTS)))
+    return read_or_empty(spark, table, empty.schema).select(*CUTOFF_KEYS, "casos", "casos_tardios")
