@@ -99,7 +99,7 @@ def cascade(rules: list[Column]) -> Column:
     return out
 
 
-def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 1000) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 500) -> DataFrame:
     """Counts and verdict for every row: doc_id, the counts, base_failed and kept.
 
     Texts under ten words, or with over a fifth of their words in repeated
@@ -114,7 +114,10 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sampl
         return rows.select("doc_id", "text", measures(F.col("text")).alias("m")).select(
             "doc_id", "text", "m.words.*", "m.lines.*", "m.n_symbols")
 
-    sample = measured(docs.select("doc_id", "text").limit(sample_rows)).checkpoint()
+    # take() stops reading once it has enough rows; limit() would read every partition.
+    texts = docs.select("doc_id", "text")
+    first = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
+    sample = measured(first).checkpoint()
     order = rank_rules(sample, rules)
     n = F.col("n_words")
     judged = measured(docs).withColumn("base_failed", (n < 10) | (F.col("n_repeat_words") * 100 > n * 20))
