@@ -31,3 +31,11 @@ def test_repeated_rows_and_empty_tables(documents):
     rows = boilerplate.drop_recurring_lines(docs.union(docs)).collect()
     assert len(rows) == 14 and {r.text for r in rows} == {f"own line number {c}" for c in "abcdefg"}
     assert boilerplate.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_fields_are_generalised_but_rows_of_numbers_stay(documents):
+    rng = Random(2)
+    own = [prose(rng, 6) for _ in range(12)]
+    texts = ["\n".join([f"Posted by {'abcdefghijkl'[i] * 3}{i} on 2020-01-{i + 10}", *x, "12 7 40", f"Total {i} 2 3"]) for i, x in enumerate(own)]
+    rows = boilerplate.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join([*x, "12 7 40", f"Total {i} 2 3"]) for i, x in enumerate(own)]

@@ -1,9 +1,11 @@
 """Lines that recur across documents, found as templates in a fixed-depth tree.
 
 A line's path in the tree is its number of words and its first words; the leaf
-holds the rest of the line. Runs of digits are variable fields and count as
-equal, so "Page 3 of 12" and "Page 7 of 12" are one template. Templates that
-recur in texts of different make-up are dropped everywhere.
+holds the rest of the line. Words with a digit are variable fields and count as
+equal, so "Page 3 of 12" and "Page 7 of 12" are one template, and so are lines
+that differ in a date, an address or a user's number. Templates that recur in
+texts of different make-up are dropped everywhere. Lines that are mostly
+variable, such as the rows of a table of numbers, have no template and stay.
 """
 
 from __future__ import annotations
@@ -16,16 +18,20 @@ from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir
 
 DEPTH = 3
+# A word with a digit, tried at the start of each word only, so that endless words take linear time.
+FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def template(line: Column, depth: int = DEPTH) -> Column:
-    """Hash of a line's path and leaf in the tree; null for a line of fewer than ``depth`` words.
+    """Hash of a line's path and leaf in the tree.
 
-    The line has its digits already generalised.
+    The line has each variable field written as 0 already. Null for a line of
+    fewer than ``depth`` words, or with more fields than other words.
     """
     head = F.substring_index(line, " ", depth)
     words = F.size(F.split(line, " "))
-    return F.when(words >= depth, F.xxhash64(words, head, F.substr(line, F.char_length(head) + 1)))
+    fields = F.char_length(line) - F.char_length(F.replace(line, F.lit("0"), F.lit("")))
+    return F.when((words >= depth) & (fields * 2 <= words), F.xxhash64(words, head, F.substr(line, F.char_length(head) + 1)))
 
 
 def lines_of(text: Column) -> Column:
@@ -34,7 +40,7 @@ def lines_of(text: Column) -> Column:
 
 def templates_of(text: Column) -> Column:
     """The template of every line of a text, in order."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), FIELD, "0")
     return F.transform(F.split(plain, "\n"), lambda line: template(F.trim(line)))
 
 
