@@ -18,20 +18,25 @@ from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir
 
 DEPTH = 3
-# A word with a digit, tried at the start of each word only, so that endless words take linear time.
-FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# A word with a digit. It is tried at the start of each word only, so that endless words take linear time.
+FIELD = r"(?<![!-\x{10FFFF}])[!-/:-\x{10FFFF}]*+[0-9][!-\x{10FFFF}]*+"
 
 
-def template(line: Column, depth: int = DEPTH) -> Column:
-    """Hash of a line's path and leaf in the tree.
+def generalise(line: Column) -> Column:
+    """The line with each variable field written as 0; empty if it has more fields than other words."""
 
-    The line has each variable field written as 0 already. Null for a line of
-    fewer than ``depth`` words, or with more fields than other words.
-    """
+    def mostly_fixed(plain: Column) -> Column:
+        fields = F.char_length(plain) - F.char_length(F.replace(plain, F.lit("0"), F.lit("")))
+        return F.when(fields * 2 <= F.size(F.split(plain, " ")), plain).otherwise("")
+
+    return F.when(line.rlike("[0-9]"), let(F.regexp_replace(line, FIELD, "0"), mostly_fixed)).otherwise(line)
+
+
+def template(line: Column, depth: int = DEPTH) -> Column:
+    """Hash of a generalised line's path and leaf in the tree; null for a line of fewer than ``depth`` words."""
     head = F.substring_index(line, " ", depth)
     words = F.size(F.split(line, " "))
-    fields = F.char_length(line) - F.char_length(F.replace(line, F.lit("0"), F.lit("")))
-    return F.when((words >= depth) & (fields * 2 <= words), F.xxhash64(words, head, F.substr(line, F.char_length(head) + 1)))
+    return F.when(words >= depth, F.xxhash64(words, head, F.substr(line, F.char_length(head) + 1)))
 
 
 def lines_of(text: Column) -> Column:
@@ -40,8 +45,8 @@ def lines_of(text: Column) -> Column:
 
 def templates_of(text: Column) -> Column:
     """The template of every line of a text, in order."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), FIELD, "0")
-    return F.transform(F.split(plain, "\n"), lambda line: template(F.trim(line)))
+    lines = F.transform(lines_of(text), lambda line: generalise(F.trim(line)))
+    return F.transform(lines, lambda line: template(line))
 
 
 def recurring_templates(docs: DataFrame, least_texts: int = 5) -> DataFrame:
