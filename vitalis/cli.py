@@ -10,6 +10,7 @@ folder per value of a column.
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--partition-by", nargs="*", default=[])
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
+    parser.add_argument("--year", type=int, help="year of the report, where it covers a single one")
+    parser.add_argument("--tables", help="folder for the tables that a report publishes besides its result")
     args = parser.parse_args(argv)
 
+    report = REPORTS[args.report]
+    options = {k: v for k, v in (("year", args.year), ("out_root", args.tables)) if v is not None}
+    unknown = options.keys() - signature(report).parameters.keys()
+    if unknown:
+        names = {"year": "--year", "out_root": "--tables"}
+        parser.error(f"{args.report} takes no {' or '.join(sorted(names[x] for x in unknown))}")
+
     spark = (
         SparkSession.builder.appName(f"vitalis-{args.report}")
         .config("spark.ui.enabled", "true" if args.ui else "false")
@@ -98,7 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     ensure_checkpoint_dir(spark)
-    df = REPORTS[args.report](spark, args.data_dir)
+    df = report(spark, args.data_dir, **options)
     writer = df.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -52,15 +52,15 @@ def projections(cells: DataFrame) -> DataFrame:
     return decode_projection_block(cells)
 
 
-def population_projections(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_projections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Decode every data sheet of the projection workbook into a long table.
 
     Also writes the list of data sheets, with the numbers found in each
-    block and whether the sheet was accepted, to the work folder.
+    block and whether the sheet was accepted, to ``out_root`` or the work folder.
     """
     cells = read_table(spark, data_dir, "projection_cells")
     sheets = block_number_counts(cells).withColumn("accepted", F.col("numbers") == 396)
-    publish(sheets, f"{work_dir(spark, 'population_projections')}/sheets")
+    publish(sheets, f"{out_root or work_dir(spark, 'population_projections')}/sheets")
     return projections(cells)
 
 
@@ -101,11 +101,11 @@ def denominators(proj: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
-def population_denominators(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+def population_denominators(spark: SparkSession, data_dir: str, year: int = 2022, out_root: str | None = None) -> DataFrame:
     """Populations of one projection year under both schemes; each scheme is also written as text."""
     proj = projections(read_table(spark, data_dir, "projection_cells"))
-    dens = publish(denominators(proj, year), f"{work_dir(spark, 'population_denominators')}/table")
-    root = work_dir(spark, "population_denominators")
+    root = out_root or work_dir(spark, "population_denominators")
+    dens = publish(denominators(proj, year), f"{root}/table")
     for scheme in ("vitales", "epidemio"):
         write_locale_delimited(dens.filter(F.col("scheme") == scheme), f"{root}/{scheme}_csv")
     return dens

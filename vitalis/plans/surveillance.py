@@ -11,6 +11,8 @@ by a cross join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,15 +68,23 @@ def _weekly_band_cases(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PROVINCE) -> DataFrame:
-    """Zero-filled panel of one province: year x week x band x listed department."""
+def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PROVINCE,
+          departments: Sequence[str] | None = None) -> DataFrame:
+    """Zero-filled panel of one province: year x week x band x listed department.
+
+    A province other than the default one needs its own list of department codes.
+    """
+    if departments is None:
+        if province != PANEL_PROVINCE:
+            raise ValueError(f"province {province} needs its list of departments")
+        departments = PANEL_DEPARTMENTS
     rows = cases.dropDuplicates().filter(F.col("id_prov_indec_residencia") == province)
-    agg = _weekly_band_cases(rows.filter(_in_grid()), PANEL_KEYS)
+    agg = _weekly_band_cases(rows.filter(_in_grid(departments)), PANEL_KEYS)
     years = rows.select("anio").distinct()
     grid = declared_grid(years, {
         "semana": F.sequence(F.lit(PANEL_WEEKS[0]), F.lit(PANEL_WEEKS[1])),
         "gredad": _lit_array(SURVEILLANCE_LABELS),
-        "deptos": _lit_array(PANEL_DEPARTMENTS),
+        "deptos": _lit_array(departments),
     })
     dense = grid.join(agg, PANEL_KEYS, "left").withColumn("cantidad", F.coalesce("cantidad", F.lit(0)).cast("long"))
     dense = dense.withColumn("LINK", F.concat(F.lit(str(province)), F.col("deptos")))

@@ -63,11 +63,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for published tables under the shared checkpoint folder.
 
-    The same name gives the same folder within one application, so a rerun
-    overwrites the earlier run; ``fresh`` gives a new folder every call.
+    Every call gives a new folder, so tables that an earlier call returned stay
+    readable; without ``fresh`` the same name gives the same folder.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
