@@ -39,3 +39,36 @@ def test_fields_are_generalised_but_rows_of_numbers_stay(documents):
     texts = ["\n".join([f"Posted by {'abcdefghijkl'[i] * 3}{i} on 2020-01-{i + 10}", *x, "12 7 40", f"Total {i} 2 3"]) for i, x in enumerate(own)]
     rows = boilerplate.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["\n".join([*x, "12 7 40", f"Total {i} 2 3"]) for i, x in enumerate(own)]
+
+
+def test_pages_with_few_own_lines_lose_what_they_share(documents):
+    rng = Random(3)
+    texts, own = [], []
+    for shared, few in ((10, 2), (20, 5), (2, 1), (30, 2)):
+        frame = prose(rng, shared)
+        for _ in range(60):
+            own.append([" ".join([*line.split(), "of", "this", "page"]) for line in prose(rng, few)])
+            texts.append("\n".join([*frame[: shared // 2], *own[-1], *frame[shared // 2 :]]))
+    rows = boilerplate.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(x) for x in own]
+
+
+def edited(rng, lines, share):
+    """The lines with a share of their words replaced, and one word at least."""
+    words = [line.split() for line in lines]
+    at = [(i, k) for i, line in enumerate(words) for k in range(len(line))]
+    for i, k in rng.sample(at, max(1, int(len(at) * share))):
+        words[i][k] = "".join(rng.choice("mnopqrst") for _ in range(8))
+    return [" ".join(line) for line in words]
+
+
+def test_edited_copies_keep_their_lines_and_hide_no_recurring_one(documents):
+    rng = Random(4)
+    notice, texts, kept = "All rights are reserved by us", [], []
+    for share in (0.0, 0.1):
+        article = prose(rng, 14)
+        kept += [edited(rng, article, share) for _ in range(100)]
+    kept += [prose(rng, 8) for _ in range(8)]
+    texts = ["\n".join([*x, notice]) for x in kept]
+    rows = boilerplate.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(x) for x in kept]
