@@ -72,3 +72,13 @@ def test_edited_copies_keep_their_lines_and_hide_no_recurring_one(documents):
     texts = ["\n".join([*x, notice]) for x in kept]
     rows = boilerplate.drop_recurring_lines(documents(texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["\n".join(x) for x in kept]
+
+
+def test_a_passage_recurs_from_two_unlike_texts_on(documents):
+    rng = Random(5)
+    own, short = [prose(rng, 6) for _ in range(2)], "a short line in both"
+    article = [*prose(rng, 6), " ".join(prose(rng, 12))]
+    copies = ["\n".join([*edited(rng, article[:6], 0.1), article[6]]) for _ in range(2)]
+    texts = ["\n".join([*x, short, PASSAGE]) for x in own]
+    rows = boilerplate.drop_recurring_lines(documents([*texts, *copies])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*("\n".join([*x, short]) for x in own), *copies]

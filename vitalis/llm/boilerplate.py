@@ -18,6 +18,8 @@ from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir
 
 DEPTH = 3
+# Lines of more words are passages, which no two texts have in common by chance.
+PASSAGE_WORDS = 50
 # Words in a run, runs that stand for the own content of a text, and texts that are compared at a time.
 RUN, SAMPLE, CELL_TEXTS = 4, 32, 500
 # Parts by which an edited line is known, at most.
@@ -98,9 +100,9 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("text").alias("text"), lines.alias("lines")).dropDuplicates(["text"])
 
 
-def frequent_templates(texts: DataFrame, least_texts: int) -> DataFrame:
+def frequent_templates(texts: DataFrame, least_texts: int, least_passage_texts: int) -> DataFrame:
     """(template, parts, texts, least) of the templates that enough texts have, alike or not."""
-    least = F.lit(least_texts)
+    least = F.when(F.col("words") > PASSAGE_WORDS, least_passage_texts).otherwise(least_texts)
     return (
         texts.select(F.explode("lines").alias("line")).select("line.*")
         .groupBy("template", "words").agg(F.count(F.lit(1)).alias("texts"), F.min("parts").alias("parts"))
@@ -162,16 +164,17 @@ def recurring_templates(contents: DataFrame) -> DataFrame:
     return merged.where(F.size(unlike(F.col("own"), F.col("least"))) >= F.col("least")).select("template")
 
 
-def drop_recurring_lines(docs: DataFrame, least_texts: int = 5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_texts: int = 5, least_passage_texts: int = 2) -> DataFrame:
     """``docs`` without the recurring lines; all rows and columns stay, and the other lines keep their order.
 
-    A line recurs when at least ``least_texts`` unlike texts have it. A null
-    text stays null; a text of nothing but recurring lines becomes empty. Where
-    the table has an n_chars column, it follows the new text.
+    A line recurs when at least ``least_texts`` unlike texts have it, and a
+    passage of over 50 words when ``least_passage_texts`` do. A null text stays
+    null; a text of nothing but recurring lines becomes empty. Where the table
+    has an n_chars column, it follows the new text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = distinct_texts(docs).checkpoint()
-    contents = own_content(texts, frequent_templates(texts, least_texts)).checkpoint()
+    contents = own_content(texts, frequent_templates(texts, least_texts, least_passage_texts)).checkpoint()
     recurring, small = small_side(recurring_templates(contents))
     key = F.xxhash64("text")
     found = contents.select(F.col("text").alias("key"), F.explode("found.template").alias("template")).join(
