@@ -40,3 +40,8 @@ def test_the_filter_keeps_every_column_and_readable_text(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in language.keep_known_languages(spark, unlabelled, "").collect()) == [0, 1]
+
+
+def test_the_filter_drops_scripts_that_no_label_covers(spark, documents):
+    docs = documents([ENGLISH, GERMAN, "文書 報告", "文書 report"], ["en", "de", None, None])
+    assert sorted(r.doc_id for r in language.keep_known_languages(spark, docs, "").collect()) == [0, 1, 3]

@@ -112,6 +112,10 @@ class WordScores(dict):
                 return tuple(sum(x) / len(found) for x in zip(*found))
         return self.floor
 
+    def knows(self, word: str) -> bool:
+        """Whether the word or any of its n-grams was seen in learning."""
+        return word in self.model.words or self.back_off(word) is not self.floor
+
     def mean(self, words: list[str]) -> np.ndarray:
         """The words' mean score for each language."""
         if len(self) > self.most:
@@ -121,17 +125,22 @@ class WordScores(dict):
         return np.frombuffer(self.table, dtype=np.float32).reshape(-1, len(self.floor))[ids].mean(axis=0, dtype=np.float64)
 
 
-def identify(text: str | None, scores: WordScores) -> tuple[str, float]:
-    """The most likely language of a whole text and its share of the likelihood."""
+def identify(text: str | None, scores: WordScores, seen_only: bool = False) -> tuple[str, float]:
+    """The most likely language of a whole text and its share of the likelihood.
+
+    With ``seen_only``, a text of which learning saw no word and no n-gram is undecided.
+    """
     words = TOKEN.findall((text or "").lower())
     if not scores.model.languages or not any(c.isalpha() for w in words for c in w):
         return UNDECIDED, 0.0
+    if seen_only and not any(map(scores.knows, words)):
+        return UNDECIDED, 0.0
     mean = scores.mean(words)
     odds = np.exp(mean - mean.max())
     return scores.model.languages[int(mean.argmax())], float(1 / odds.sum())
 
 
-def predictor(spark: SparkSession, model: LanguageModel):
+def predictor(spark: SparkSession, model: LanguageModel, seen_only: bool = False):
     """A column function from a text to a struct of lang_pred and score."""
     held = spark.sparkContext.broadcast(model)  # bounded by the model's parameters
 
@@ -139,7 +148,7 @@ def predictor(spark: SparkSession, model: LanguageModel):
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(held.value)
         for part in texts:
-            yield pd.DataFrame([identify(t, scores) for t in part], columns=["lang_pred", "score"])
+            yield pd.DataFrame([identify(t, scores, seen_only) for t in part], columns=["lang_pred", "score"])
 
     return run
 
@@ -175,10 +184,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told; the others keep all columns.
 
+    It can't be told of a text without letters, or in a script that no label covers.
     The model learns from the labels of these documents themselves. Without any
     label nothing can be told apart, and every text with a letter stays.
     """
     model = learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predictor(spark, model)(F.col("text"))["lang_pred"] != UNDECIDED)
+    return docs.where(predictor(spark, model, seen_only=True)(F.col("text"))["lang_pred"] != UNDECIDED)
