@@ -102,7 +102,7 @@ def test_removing_the_only_stratum_of_a_year_empties_it(spark, scratch):
     rows = [(2010, "06", "I21", "masculino", "01", 4), (2011, "06", "I21", "masculino", "01", 5)]
     strata = spark.createDataFrame(rows, "anio int, a string, b string, c string, d string, cantidad long").toDF(
         *corrections.STRATUM, "cantidad").withColumn("corregido", F.lit(False))
-    strata.write.partitionBy("anio").parquet(f"{scratch}/strata")
+    corrections.write_strata(spark, f"{scratch}/strata", strata)
     fix = {"correccion_id": 1, "anio": 2010, "jurisdiccion_de_residencia_id": "06", "cie10_causa_id": "I21",
            "sexo": "masculino", "grupo_edad": "01", "accion": "eliminar", "cantidad": None, "corregido_en": None}
     fixes = spark.createDataFrame([tuple(fix[n] for n in DEATH_CORRECTIONS.fieldNames())], DEATH_CORRECTIONS)
@@ -110,3 +110,21 @@ def test_removing_the_only_stratum_of_a_year_empties_it(spark, scratch):
         corrections.merge_corrections(spark, f"{scratch}/strata", fixes)
         left = corrections.read_strata(spark, f"{scratch}/strata").collect()
         assert [(r.anio, r.cantidad, r.corregido) for r in left] == [(2011, 5, False)]
+
+
+def test_a_merge_that_stops_half_way_leaves_the_table_as_it_was(spark, scratch, tables, monkeypatch):
+    strata, fixes = tables
+    path = f"{scratch}/strata"
+    corrections.write_strata(spark, path, strata)
+
+    def stop(*args):
+        raise RuntimeError("the run was stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(corrections, "add_version", stop)
+        with pytest.raises(RuntimeError):
+            corrections.merge_corrections(spark, path, fixes)
+    assert_same_rows(corrections.read_strata(spark, path).collect(), STRATA_ROWS)
+    for _ in range(2):
+        corrections.merge_corrections(spark, path, fixes)
+        assert_same_rows(corrections.read_strata(spark, path).collect(), MERGED)

@@ -1,11 +1,14 @@
 """Text scans, workbook decoding and sinks on small files written by the tests."""
 
-import pytest
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from vitalis.sources import text
 from vitalis.sources.sinks import publish_bundle, read_locale_delimited, write_locale_delimited
 from vitalis.sources.tables import BIRTH_COLUMNS, POPULATION_HISTORY
+from vitalis.sources.versions import read_current
 from vitalis.sources.workbook import decode_projection_block, rejected_sheets
 
 def write(path, content, encoding="utf-8"):
@@ -80,7 +83,20 @@ def test_bundle_overwrites_and_lists_tables_in_order(spark, scratch):
     first = publish_bundle(spark, scratch, [("uno", a), ("dos", b)]).collect()
     again = publish_bundle(spark, scratch, [("uno", a), ("dos", b)]).collect()
     assert [tuple(r) for r in first] == [tuple(r) for r in again] == [(1, "uno", 3), (2, "dos", 5)]
-    assert spark.read.parquet(f"{scratch}/uno").count() == 3
+    assert read_current(spark, scratch, "uno", a.schema).count() == 3
+
+
+def test_a_bundle_that_stops_half_way_leaves_the_old_one(spark, scratch):
+    old, new = spark.range(3), spark.range(10)
+    publish_bundle(spark, scratch, [("uno", old), ("dos", old)])
+    broken = new.select(F.raise_error(F.lit("the run was stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="the run was stopped"):
+        publish_bundle(spark, scratch, [("uno", new), ("dos", broken)])
+    assert [read_current(spark, scratch, name, old.schema).count() for name in ("uno", "dos")] == [3, 3]
+    publish_bundle(spark, scratch, [("uno", new)])
+    assert [read_current(spark, scratch, name, old.schema).count() for name in ("uno", "dos")] == [10, 0]
+    publish_bundle(spark, scratch, [])
+    assert read_current(spark, scratch, "uno", old.schema).count() == 0
 
 def _sheet(sheet_index, name, numbers_per_cell=True, drop=0):
     cells = [("wb.xlsx", sheet_index, name, 61, 2 + 4 * g, str(2022 + g)) for g in range(6)]

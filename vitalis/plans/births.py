@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.measures import ratio, rounded_ratio
 from vitalis.functions.text import digits_to_long, label_ordinal, leading_digit, pad_code, year_from_file_name
-from vitalis.operators.strata import sum_strict, sum_strict_where
+from vitalis.operators.logistic import odds_ratios
+from vitalis.operators.strata import sum_strict, sum_strict_where, sum_where
 from vitalis.plans.population import projections
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish, read_locale_delimited, write_locale_delimited
@@ -69,6 +70,66 @@ def birth_indicators(spark: SparkSession, data_dir: str, out_root: str | None =
     return publish(out, f"{root}/indicators", ["ANIO"])
 
 
+# ------------------------------------------------------ births by department
+
+MULTIPLE_BIRTH = "2.Múltiple"
+UNKNOWN_DIGIT = 9  # the leading digit of labels such as "9.Sin especificar"
+
+
+def clean_department_births(records: DataFrame) -> DataFrame:
+    """Exact repeats once, three-digit department codes, ``ANIO`` from the file and ``n`` the parsed count."""
+    code = F.trim("DEPRES")
+    return clean_births(records).withColumn("DEPRES", F.when(F.length(code) < 3, F.lpad(code, 3, "0")).otherwise(code))
+
+
+def risk_conditions() -> dict[str, F.Column]:
+    """The four risks of the birth indicators; unknown attributes make none of them true."""
+    return {
+        "BPN": F.col("IPESONAC") == LOW_WEIGHT,
+        "NV_MADRES_ADO": F.col("IMEDAD").isin(*ADOLESCENT_MOTHER),
+        "NV_PRETERMINO": leading_digit("ITIEMGEST") < PRETERM_BELOW,
+        "NV_MADRE_ANALF": F.col("IMINSTRUC") == PRIMARY_SCHOOLING_AT_MOST,
+    }
+
+
+def birth_indicators_by_department(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Births and four risk indicators by year and department of residence; one output folder per year.
+
+    Births with an unknown attribute count in the total and add nothing to that
+    attribute's indicator. Rows whose count can't be read go to a quarantine table.
+    """
+    clean = clean_department_births(read_table(spark, data_dir, "birth_records_departments"))
+    root = out_root or work_dir(spark, "birth_indicators_by_department")
+    publish(clean.filter(F.col("n").isNull()).drop("n"), f"{root}/quarantine")
+    keys = ["ANIO", "PROVRES", "DEPRES"]
+    counts = clean.filter(F.col("n").isNotNull()).groupBy(*keys).agg(
+        F.sum("n").alias("TOTAL_NV"),
+        *[F.coalesce(sum_where(cond, "n"), F.lit(0)).alias(name) for name, cond in risk_conditions().items()])
+    out = counts.withColumns({p: rounded_ratio(c, "TOTAL_NV", 100, 2) for c, p in PROPORTIONS.items()})
+    return publish(out.select(*keys, "TOTAL_NV", *COUNTS, *PROPORTIONS.values()), f"{root}/indicators", ["ANIO"])
+
+
+def low_birth_weight_risks(records: DataFrame) -> DataFrame:
+    """Odds ratios of low birth weight for four risk factors, each adjusted for the others.
+
+    Every birth counts once. Births with an unknown weight or factor are left out.
+    """
+    known = F.lit(True)
+    for column in ("IPESONAC", "ITIEMGEST", "IMEDAD", "IMINSTRUC", "TIPPARTO"):
+        known = known & (leading_digit(column) < UNKNOWN_DIGIT)
+    conditions = risk_conditions()
+    return odds_ratios(
+        clean_department_births(records).filter(known & F.col("n").isNotNull()), conditions["BPN"],
+        {"pretermino": conditions["NV_PRETERMINO"], "multiple": F.col("TIPPARTO") == MULTIPLE_BIRTH,
+         "madre_adolescente": conditions["NV_MADRES_ADO"], "primaria": conditions["NV_MADRE_ANALF"]},
+        F.col("n"))
+
+
+def low_birth_weight_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which births are at risk of low weight, from the records by department."""
+    return low_birth_weight_risks(read_table(spark, data_dir, "birth_records_departments"))
+
+
 def birth_indicators_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same indicators over the whole territory, one row per year (PROVRES ``TOTAL``)."""
     clean = clean_births(read_table(spark, data_dir, "birth_records"))
@@ -90,6 +151,7 @@ def births_by_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def crude_birth_rate(spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
     """Live births per 1,000 population by year and province of residence."""
     clean = clean_births(read_table(spark, data_dir, "birth_records")).filter(F.col("ANIO").between(first_year, last_year))
+    clean = clean.withColumn("PROVRES", pad_code("PROVRES"))  # before grouping, so that one province has one row
     births = indicators(clean, ["ANIO", "PROVRES"]).select("ANIO", "PROVRES", F.col("TOTAL_NV").alias("nacimientos"))
     history = read_table(spark, data_dir, "population_history")
     estimated = (
@@ -105,7 +167,7 @@ def crude_birth_rate(spark: SparkSession, data_dir: str, first_year: int = 2020,
         .agg(F.sum("value").alias("poblacion"))
     )
     pop = estimated.unionByName(projected)
-    out = births.withColumn("PROVRES", pad_code("PROVRES")).join(pop, ["ANIO", "PROVRES"], "left")
+    out = births.join(pop, ["ANIO", "PROVRES"], "left")
     return out.select("ANIO", "PROVRES", "nacimientos", "poblacion", ratio("nacimientos", "poblacion", 1000).alias("tasa"))
 
 

@@ -20,6 +20,7 @@ from vitalis.operators.strata import broadcast_if, null_safe_keys, small_side, s
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish
 from vitalis.sources.tables import read_table
+from vitalis.sources.versions import add_version, current_version, read_current, read_entries, write_parts
 
 STRATUM = ["anio", "provincia", "causa", "sexo", "grupo_edad"]
 UPDATE, DELETE = "actualizar", "eliminar"
@@ -103,39 +104,49 @@ def apply_corrections(strata: DataFrame, corrections: DataFrame) -> DataFrame:
 def death_strata_corrected(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge the latest manual corrections into the death strata table, in place.
 
-    The strata table lives under ``out_root`` partitioned by year. The merge
-    rewrites only the years that corrections touch (dynamic partition
-    overwrite); rerunning with the same corrections leaves the table as it
-    is. The applied corrections are kept in an audit table.
+    The strata table lives under ``out_root`` in one folder per year. The merge
+    rewrites only the years that corrections touch; rerunning with the same
+    corrections leaves the table as it is. The applied corrections are kept in
+    an audit table.
     """
     root = out_root or work_dir(spark, "death_strata_corrected")
     deaths = read_table(spark, data_dir, "deaths")
     corrections = read_table(spark, data_dir, "death_corrections")
     strata_path = f"{root}/strata"
-    base = publish(death_strata(deaths).withColumn("corregido", F.lit(False)), strata_path, ["anio"])
-    publish(correction_audit_from(base.drop("corregido"), corrections), f"{root}/audit")
+    write_strata(spark, strata_path, death_strata(deaths).withColumn("corregido", F.lit(False)))
+    publish(correction_audit_from(read_strata(spark, strata_path).drop("corregido"), corrections), f"{root}/audit")
     merge_corrections(spark, strata_path, corrections)
     return read_strata(spark, strata_path)
 
 
+TABLE = "estratos"
+TABLE_SCHEMA = "anio int, provincia string, causa string, sexo string, grupo_edad string, cantidad long, corregido boolean"
+
+
+def write_strata(spark: SparkSession, strata_path: str, strata: DataFrame) -> None:
+    """Replace the whole strata table."""
+    add_version(spark, strata_path, write_parts(strata, strata_path, TABLE, F.col("anio")))
+
+
 def read_strata(spark: SparkSession, strata_path: str) -> DataFrame:
-    """The strata of a corrected table, without the row that marks each merged year."""
-    return spark.read.parquet(strata_path).where("corregido is not null").select(*STRATUM, "cantidad", "corregido")
+    """The strata table as the last complete run left it."""
+    return read_current(spark, strata_path, TABLE, TABLE_SCHEMA)
 
 
 def merge_corrections(spark: SparkSession, strata_path: str, corrections: DataFrame) -> None:
-    """Apply corrections to a strata table partitioned by year, reading and rewriting only touched years.
+    """Apply corrections to a strata table, reading and rewriting only the years that they touch.
 
-    Each rewritten year also gets one marker row (``corregido`` null), so that
-    a year whose strata were all removed is replaced too.
+    The new folders of these years replace the old ones in one step, so a merge
+    that stops half-way changes nothing and can be run again. A year whose
+    strata were all removed has no folder any more.
     """
     found = [r["anio"] for r in corrections.select("anio").distinct().collect()]  # a few dozen years at most
-    years = F.col("anio").isin([y for y in found if y is not None])
-    touched = read_strata(spark, strata_path).where(years | F.col("anio").isNull() if None in found else years)
-    merged = apply_corrections(touched, corrections)
-    marks = touched.select("anio").distinct().select(*[F.col(c) if c == "anio" else F.lit(None).alias(c) for c in merged.columns])
-    out = merged.unionByName(marks).select(*STRATUM, "cantidad", "corregido").checkpoint(eager=True)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("anio").parquet(strata_path)
+    years = {"null" if y is None else str(y) for y in found}
+    _, entries = current_version(spark, strata_path)
+    touched = read_entries(spark, strata_path, [e for e in entries if e.part in years], TABLE_SCHEMA)
+    merged = apply_corrections(touched, corrections).select(*STRATUM, "cantidad", "corregido")
+    written = write_parts(merged, strata_path, TABLE, F.col("anio"))
+    add_version(spark, strata_path, [e for e in entries if e.part not in years] + written)
 
 
 def correction_audit_from(strata: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ DEATH_SEXES = ["masculino", "femenino", "desconocido", "indeterminado"]
 CLEAN, QUARANTINE = "limpio", "cuarentena"
 
 
-def write_outcomes(checked: DataFrame, root: str, year: str) -> tuple[str, str]:
-    """Write every checked row once, split by outcome and year; return the two table folders.
+def write_outcomes(checked: DataFrame, root: str, year: str) -> tuple[DataFrame, DataFrame]:
+    """Write every checked row once, split by outcome and year; return the clean and the quarantined rows.
 
     Rows without a reason land in ``<root>/estado=limpio/<year>=...`` (the
     clean table) and the others in ``<root>/estado=cuarentena/...`` (the
@@ -32,13 +32,8 @@ def write_outcomes(checked: DataFrame, root: str, year: str) -> tuple[str, str]:
     ``overwrite`` replaces an earlier run instead of appending to it.
     """
     estado = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    (checked.withColumn("estado", estado).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("estado", year).parquet(root))
-    return f"{root}/estado={CLEAN}", f"{root}/estado={QUARANTINE}"
-
-
-def _read_part(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    written = publish(checked.withColumn("estado", estado), root, ["estado", year])
+    return written.where(F.col("estado") == CLEAN), written.where(F.col("estado") == QUARANTINE)
 
 
 def first_failing(checks: list[tuple[str, F.Column]]) -> F.Column:
@@ -80,7 +75,7 @@ def deaths_ingest(spark: SparkSession, data_dir: str, out_root: str | None = Non
     checked = validate_deaths(read_table(spark, data_dir, "deaths"))
     root = out_root or work_dir(spark, "deaths_ingest")
     clean, _ = write_outcomes(checked.withColumnRenamed("sexo", "sexo_raw").withColumnRenamed("sexo_n", "sexo"), root, "anio")
-    return _read_part(spark, clean, ["anio", "provincia", "causa", "sexo", "grupo_edad", "cantidad", "archivo", "cargado_en"])
+    return clean.select("anio", "provincia", "causa", "sexo", "grupo_edad", "cantidad", "archivo", "cargado_en")
 
 
 def validate_cases(cases: DataFrame) -> DataFrame:
@@ -105,7 +100,7 @@ def case_reports_ingest(spark: SparkSession, data_dir: str, out_root: str | None
     checked = checked.withColumn("grupo_etario_raw", F.col("grupo_etario")).withColumn("grupo_etario", F.trim("grupo_etario"))
     root = out_root or work_dir(spark, "case_reports_ingest")
     clean, _ = write_outcomes(checked, root, "anio")
-    return _read_part(spark, clean, CASE_COLUMNS)
+    return clean.select(*CASE_COLUMNS)
 
 
 def birth_records_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -122,7 +117,5 @@ def birth_records_ingest(spark: SparkSession, data_dir: str, out_root: str | Non
     checked = rows.withColumn("reason", F.when(F.col("CUENTA").isNull(), F.lit("CUENTA")))
     clean, _ = write_outcomes(checked, f"{root}/rows", "ANIO")
     attrs = [c for c in BIRTH_COLUMNS if c != "CUENTA"]
-    return _read_part(spark, clean, ["ANIO", *attrs, "CUENTA"])
-
-
+    return clean.select("ANIO", *attrs, "CUENTA")
 

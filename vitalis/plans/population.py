@@ -28,7 +28,8 @@ from vitalis.operators.strata import labelled_subtotals
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish, write_locale_delimited
 from vitalis.sources.tables import read_table
-from vitalis.sources.workbook import block_number_counts, decode_projection_block
+from vitalis.sources.workbook import block_number_counts, decode_projection_block, rejected_sheets
+from vitalis.sources.xlsx import decode_workbooks
 
 NATION_CODE = 1
 DEPARTMENT_BOTH_SEXES = "Ambos Sexos"  # spelled with a capital S in the department table
@@ -49,7 +50,7 @@ STANDARD_YEARS = (2000, 2010)
 
 def projections(cells: DataFrame) -> DataFrame:
     """Long projected population by area, year, sex and age id (see :mod:`vitalis.sources.workbook`)."""
-    return decode_projection_block(cells)
+    return decode_projection_block(cells).drop("path")
 
 
 def population_projections(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -64,6 +65,42 @@ def population_projections(spark: SparkSession, data_dir: str, out_root: str | N
     return projections(cells)
 
 
+def edition_changes(decoded: DataFrame, editions: DataFrame) -> DataFrame:
+    """Each edition's figures beside those of the edition before it.
+
+    ``decoded`` has edicion, codigo, anio, sexo, id_edad and value; ``editions``
+    lists the years of all editions. A figure that only one of the two has keeps
+    its row, with the other side null. The earliest edition has nothing to be
+    compared with.
+    """
+    # A handful of editions: one row each.
+    order = Window.orderBy("edicion")
+    years = editions.select("edicion").distinct().select(
+        "edicion", F.lag("edicion").over(order).alias("before"), F.lead("edicion").over(order).alias("after"))
+    figures = decoded.join(F.broadcast(years), "edicion")
+    keys, none = ["codigo", "anio", "sexo", "id_edad"], F.lit(None).cast("long")
+    new = figures.where("before is not null").select("edicion", *keys, none.alias("anterior"), F.col("value").alias("nueva"))
+    old = figures.where("after is not null").select(F.col("after").alias("edicion"), *keys, F.col("value").alias("anterior"), none.alias("nueva"))
+    both = new.unionByName(old).groupBy("edicion", *keys).agg(F.max("anterior").alias("anterior"), F.max("nueva").alias("nueva"))
+    change = F.col("nueva") - F.col("anterior")
+    return both.select("edicion", *keys, "anterior", "nueva", change.alias("cambio"), ratio(change, "anterior", 100).alias("cambio_pct"))
+
+
+def projection_revisions(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """How each edition of the population projections changed the figures of the one before.
+
+    Sheets whose block isn't complete and editions that can't be read are
+    written, with their edition, to ``hojas_rechazadas`` and ``libros_ilegibles``.
+    """
+    root = out_root or work_dir(spark, "projection_revisions")
+    edition = F.regexp_extract("path", r"(\d{4})\.xlsx$", 1).try_cast("int").alias("edicion")
+    files = read_table(spark, data_dir, "projection_workbooks")
+    cells = publish(decode_workbooks(files), f"{root}/celdas")
+    publish(rejected_sheets(cells).select(edition, "*"), f"{root}/hojas_rechazadas")
+    publish(cells.where("problem is not null").select(edition, "path", "problem"), f"{root}/libros_ilegibles")
+    return edition_changes(decode_projection_block(cells).select(edition, "*"), files.select(edition))
+
+
 def vital_scheme(proj: DataFrame, total_label: str = VITAL_TOTAL_LABEL) -> F.Column:
     return F.when(F.col("id_edad") == PROJECTION_TOTAL_ID, F.lit(total_label)).otherwise(
         classify("id_edad", VITAL_BANDS)

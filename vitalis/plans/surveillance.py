@@ -33,6 +33,7 @@ from vitalis.plans.population import department_bands, provincial_standard
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish, publish_bundle
 from vitalis.sources.tables import read_table
+from vitalis.sources.versions import read_current
 
 PANEL_KEYS = ["anio", "semana", "gredad", "deptos"]
 PANEL_COLUMNS = ["anio", "semana", "gredad", "evento", "deptos", "cantidad", "LINK", "POBLACION"]
@@ -68,6 +69,11 @@ def _weekly_band_cases(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def province_cases(cases: DataFrame, province: int = PANEL_PROVINCE) -> DataFrame:
+    """The province's case rows, exact repeats once."""
+    return cases.filter(F.col("id_prov_indec_residencia") == province).dropDuplicates()
+
+
 def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PROVINCE,
           departments: Sequence[str] | None = None) -> DataFrame:
     """Zero-filled panel of one province: year x week x band x listed department.
@@ -78,9 +84,15 @@ def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PR
         if province != PANEL_PROVINCE:
             raise ValueError(f"province {province} needs its list of departments")
         departments = PANEL_DEPARTMENTS
-    rows = cases.dropDuplicates().filter(F.col("id_prov_indec_residencia") == province)
+    # Repeats don't change which years there are, so only the counts need them removed.
+    years = cases.filter(F.col("id_prov_indec_residencia") == province).select("anio").distinct()
+    return panel_from(province_cases(cases, province), years, departments_pop, province, departments)
+
+
+def panel_from(rows: DataFrame, years: DataFrame, departments_pop: DataFrame, province: int = PANEL_PROVINCE,
+               departments: Sequence[str] = PANEL_DEPARTMENTS) -> DataFrame:
+    """The panel of one province's distinct case rows over the given years."""
     agg = _weekly_band_cases(rows.filter(_in_grid(departments)), PANEL_KEYS)
-    years = rows.select("anio").distinct()
     grid = declared_grid(years, {
         "semana": F.sequence(F.lit(PANEL_WEEKS[0]), F.lit(PANEL_WEEKS[1])),
         "gredad": _lit_array(SURVEILLANCE_LABELS),
@@ -105,9 +117,11 @@ def surveillance_panel(spark: SparkSession, data_dir: str, out_root: str | None
     cases = read_table(spark, data_dir, "case_reports")
     deps = read_table(spark, data_dir, "population_departments")
     root = out_root or work_dir(spark, "surveillance_panel")
-    publish(dropped_rows(cases), f"{root}/filas_descartadas")
-    _publish_surveillance(spark, root, cases, deps)
-    return spark.read.parquet(f"{root}/panel").select(*PANEL_COLUMNS)
+    rows = province_cases(cases).checkpoint()  # the panel and the report of dropped rows share them
+    publish(dropped_from(rows), f"{root}/filas_descartadas")
+    table = panel_from(rows, rows.select("anio").distinct(), deps)
+    _publish_surveillance(spark, root, table, deps)
+    return read_current(spark, root, "panel", table.schema)
 
 
 def _panel_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +130,11 @@ def _panel_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows(cases: DataFrame, province: int = PANEL_PROVINCE) -> DataFrame:
     """Rows of the province that the panel grid leaves out, by year and first failing test."""
-    rows = cases.dropDuplicates().filter(F.col("id_prov_indec_residencia") == province)
+    return dropped_from(province_cases(cases, province))
+
+
+def dropped_from(rows: DataFrame) -> DataFrame:
+    """The same for one province's distinct case rows."""
     week, code, dep = F.col("sepi_min"), F.col("id_grupo_etario"), F.col("id_depto_indec_residencia")
     reason = (
         F.when(~F.coalesce(week.between(*PANEL_WEEKS), F.lit(False)), F.lit("semana"))
@@ -139,9 +157,9 @@ def dropped_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_all_provinces(cases: DataFrame, departments_pop: DataFrame) -> DataFrame:
     """Zero-filled panel of every province over the departments it reports."""
     rows = cases.dropDuplicates()
-    years = rows.select(F.array_sort(F.collect_set("anio"))).scalar()
+    years = cases.select(F.array_sort(F.collect_set("anio"))).scalar()
     prov_deps = (
-        rows.filter(F.col("id_depto_indec_residencia").isNotNull())
+        cases.filter(F.col("id_depto_indec_residencia").isNotNull())
         .select(F.col("id_prov_indec_residencia").alias("provincia"), F.col("id_depto_indec_residencia").alias("deptos"))
         .distinct()
     )
@@ -227,13 +245,13 @@ def peak_week_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish_surveillance(spark: SparkSession, root: str, cases: DataFrame, deps: DataFrame) -> DataFrame:
+def _publish_surveillance(spark: SparkSession, root: str, table: DataFrame, deps: DataFrame) -> DataFrame:
     prefix = str(PANEL_PROVINCE)
     pop = department_bands(deps).filter(
         F.col("LINK").startswith(prefix) & (F.col("LINK") != F.lit(prefix + "000"))
     )
     return publish_bundle(spark, root, [
-        ("panel", panel(cases, deps)),
+        ("panel", table),
         ("poblacion", pop),
         ("estandar", provincial_standard(deps)),
     ])
@@ -243,7 +261,7 @@ def surveillance_report_bundle(spark: SparkSession, data_dir: str, out_root: str
     """Publish the panel, the department population and the provincial standard together."""
     cases = read_table(spark, data_dir, "case_reports")
     deps = read_table(spark, data_dir, "population_departments")
-    return _publish_surveillance(spark, out_root or work_dir(spark, "surveillance_report_bundle"), cases, deps)
+    return _publish_surveillance(spark, out_root or work_dir(spark, "surveillance_report_bundle"), panel(cases, deps), deps)
 
 
 # ----------------------------------------------------------- case-table views

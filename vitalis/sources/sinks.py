@@ -3,7 +3,7 @@
 Tables are written as Parquet under a root folder with ``mode('overwrite')``,
 so a rerun replaces the earlier run instead of appending to it. A report
 bundle writes several named tables together plus a manifest of their names,
-order and row counts.
+order and row counts, and replaces the earlier bundle at one stroke.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalis.sources.versions import add_version, write_table
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType(), False),
     T.StructField("table_name", T.StringType(), False),
@@ -32,23 +34,21 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    # The schema is given, as a partitioned write of no rows leaves no file to learn it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_bundle(spark: SparkSession, root: str, tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Write named tables under one root, in order, with a manifest; return the manifest.
 
-    The manifest (``position, table_name, rows``) is written to
-    ``<root>/_manifest`` and returned.
+    The tables count from the moment when all are complete (see
+    :mod:`vitalis.sources.versions`, whose log is the manifest); until then, and
+    if the run stops, readers see the bundle of the run before. Read a table with
+    :func:`vitalis.sources.versions.read_current`.
     """
-    rows = []
-    for position, (name, df) in enumerate(tables, start=1):
-        written = publish(df, f"{root.rstrip('/')}/{name}")
-        rows.append((position, name, written.count()))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifest")
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/_manifest").orderBy("position")
+    entries = [write_table(df, root, name) for name, df in tables]
+    add_version(spark, root, entries)
+    return spark.createDataFrame([(i, e.table_name, e.rows) for i, e in enumerate(entries, start=1)], MANIFEST_SCHEMA)
 
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

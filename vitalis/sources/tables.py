@@ -56,6 +56,8 @@ CASE_REPORTS = _schema(
 BIRTH_COLUMNS = ["PROVRES", "TIPPARTO", "SEXO", "IMEDAD", "ITIEMGEST", "IMINSTRUC", "IPESONAC", "CUENTA"]
 BIRTH_RECORDS = _schema(*[(c, S) for c in BIRTH_COLUMNS], ("archivo", S))
 
+BIRTH_RECORDS_DEPARTMENTS = _schema(("PROVRES", S), ("DEPRES", S), *[(c, S) for c in BIRTH_COLUMNS[1:]], ("archivo", S))
+
 POPULATION_HISTORY = _schema(
     ("ano", I), ("codigo", I), ("localidad", S), ("sexo", S), ("gredad", S), ("poblacion", L)
 )
@@ -85,16 +87,22 @@ AGE_BAND_POPULATION = _schema(
     ("anio", I), ("ordinal", I), ("edad_desde", I), ("edad_hasta", I), ("punto_medio", D), ("poblacion", L)
 )
 
+# Files kept in a table, one row each.
+WORKBOOKS = _schema(("path", S), ("content", T.BinaryType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     "deaths": DEATHS,
     "death_corrections": DEATH_CORRECTIONS,
     "case_reports": CASE_REPORTS,
     "birth_records": BIRTH_RECORDS,
+    "birth_records_departments": BIRTH_RECORDS_DEPARTMENTS,
     "population_history": POPULATION_HISTORY,
     "population_departments": POPULATION_DEPARTMENTS,
     "projection_cells": PROJECTION_CELLS,
     "cause_crosstab": CAUSE_CROSSTAB,
     "age_band_population": AGE_BAND_POPULATION,
+    "cause_workbooks": WORKBOOKS,
+    "projection_workbooks": WORKBOOKS,
 }
 
 

@@ -79,7 +79,7 @@ def sheet_layouts(cells: DataFrame) -> DataFrame:
 def decode_projection_block(cells: DataFrame) -> DataFrame:
     """Long population table from the projection sheets.
 
-    Columns: ``codigo, localidad, anio, sexo, id_edad, age_label, gredad, value``.
+    Columns: ``path, codigo, localidad, anio, sexo, id_edad, age_label, gredad, value``.
     Within a three-column group the columns are both sexes, males, females;
     group ``j div 3`` is the year ``2022 + j div 3``; numeric row 0 is the
     all-ages total (id 22) and row ``r`` is age id ``r``. Rejected sheets
@@ -91,7 +91,7 @@ def decode_projection_block(cells: DataFrame) -> DataFrame:
         (F.col("row") >= DATA_FIRST_ROW) & F.col("number").isNotNull() & (F.col("col") != LABEL_COL)
     ).select(*SHEET, "row", "col", "number")
     located = numbers.join(layouts, SHEET).select(
-        "sheet",
+        "path", "sheet",
         (F.array_position("cols", F.col("col")) - 1).alias("j"),
         (F.array_position("rows", F.col("row")) - 1).alias("r"),
         F.element_at("labels", F.col("row")).alias("age_label"),
@@ -99,6 +99,7 @@ def decode_projection_block(cells: DataFrame) -> DataFrame:
     )
     sexes = F.array(*[F.lit(s) for s in SEXES_IN_GROUP])
     decoded = located.select(
+        "path",
         F.substring("sheet", 1, 2).try_cast("int").alias("codigo"),
         F.expr("substring(sheet, 4)").alias("localidad"),
         (F.lit(FIRST_YEAR) + F.floor(F.col("j") / 3)).cast("int").alias("anio"),
@@ -107,4 +108,4 @@ def decode_projection_block(cells: DataFrame) -> DataFrame:
         "age_label",
         F.col("number").cast("long").alias("value"),
     ).withColumn("gredad", F.concat(F.col("id_edad").cast("string"), F.lit("."), F.col("age_label")))
-    return decoded.select("codigo", "localidad", "anio", "sexo", "id_edad", "age_label", "gredad", "value")
+    return decoded.select("path", "codigo", "localidad", "anio", "sexo", "id_edad", "age_label", "gredad", "value")

@@ -1,33 +1,40 @@
-"""Reading ``.xlsx`` workbooks into a cell table, one workbook per task.
-
-A workbook is a zip of XML parts. Each file is read whole by the
-``binaryFile`` source and decoded on an executor with the standard
-library's ``zipfile`` and a streaming XML parser, emitting one row per
-non-empty cell: ``path, sheet_index, sheet, row, col, value`` (``col`` 1 is
-column A; ``sheet_index`` 0 is the first sheet). Shared strings, inline
-strings, rich-text runs and leading spaces are kept as text; numbers stay in
-their stored text form and are cast by the caller. Everything after the
-cell table is ordinary DataFrame work.
+"""Reading ``.xlsx`` workbooks from a table of files (``path, content``).
+
+A workbook is a zip of XML parts, decoded on the executors with the standard
+library's ``zipfile`` and a streaming XML parser. There are two results:
+
+- the cell table, one row per non-empty cell: ``path, sheet_index, sheet, row,
+  col, value`` (``col`` 1 is column A; ``sheet_index`` 0 is the first sheet);
+- the rows of each workbook's first sheet, by the headers in its first row.
+
+Shared strings, inline strings, rich-text runs and leading spaces are kept as
+text; numbers stay in their stored text form and are cast by the caller.
+
+A file that can't be opened, is cut short or lacks a part gives no rows but one
+that names the problem, so the others are read and the caller can report it.
 """
 
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-from vitalis.sources.tables import PROJECTION_CELLS
+from pyspark.sql import types as T
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
+# What decoding a file raises when the file, not the reader, is at fault.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, AttributeError, TypeError,
+              NotImplementedError, RuntimeError, StopIteration, OSError)
 
 
 def column_number(letters: str) -> int:
@@ -42,29 +49,29 @@ def _text(el: ET.Element) -> str:
     return "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
 
 
-def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    out = []
-    for sheet in book.find(f"{_MAIN}sheets"):
-        target = targets[sheet.get(_REL_ID)]
-        part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        out.append((sheet.get("name"), part))
-    return out
+def _related(z: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The parts that ``part`` refers to: ``{id: (kind, name)}``. Only these references say what a part is."""
+    folder, name = posixpath.split(part)
+    rels = ET.fromstring(z.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    place = lambda target: posixpath.normpath(posixpath.join("/", folder, target)).lstrip("/")
+    return {r.get("Id"): (r.get("Type").rpartition("/")[2], place(r.get("Target"))) for r in rels if r.get("TargetMode") != "External"}
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    return [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si")]
+def _sheet_parts(z: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
+    """The sheets ``(name, part)`` in the workbook's order, and its shared strings."""
+    book = next(name for kind, name in _related(z, "").values() if kind == "officeDocument")
+    related = _related(z, book)
+    sheets = ET.fromstring(z.read(book)).find(f"{_MAIN}sheets")
+    strings = [_text(si) for kind, name in related.values() if kind == "sharedStrings"
+               for si in ET.fromstring(z.read(name)).findall(f"{_MAIN}si")]
+    return [(sheet.get("name"), related[sheet.get(_REL_ID)][1]) for sheet in sheets], strings
 
 
-def workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
-    """Yield ``(sheet_index, sheet, row, col, value)`` for every non-empty cell."""
+def workbook_cells(content: bytes, sheets: int | None = None) -> Iterator[tuple[int, str, int, int, str]]:
+    """Yield ``(sheet_index, sheet, row, col, value)`` for every non-empty cell of the first ``sheets`` sheets, or of all."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    shared = _shared_strings(z)
-    for index, (name, part) in enumerate(_sheet_parts(z)):
+    parts, shared = _sheet_parts(z)
+    for index, (name, part) in enumerate(parts[:sheets]):
         row_no, col_no = 0, 0
         with z.open(part) as fh:
             for event, el in ET.iterparse(fh, events=("start", "end")):
@@ -91,31 +98,84 @@ def workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
                     el.clear()
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, contents = batch.column("path").to_pylist(), batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            cols: dict[str, list] = {"path": [], "sheet_index": [], "sheet": [], "row": [], "col": [], "value": []}
-            for sheet_index, sheet, row, col, value in workbook_cells(content):
-                cols["path"].append(path)
-                cols["sheet_index"].append(sheet_index)
-                cols["sheet"].append(sheet)
-                cols["row"].append(row)
-                cols["col"].append(col)
-                cols["value"].append(value)
-            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
+_TEXT, _INT = (T.StringType(), pa.string()), (T.IntegerType(), pa.int32())
+_BY_HEADER = (T.MapType(T.StringType(), T.StringType()), pa.map_(pa.string(), pa.string()))
+CELLS = {"path": _TEXT, "sheet_index": _INT, "sheet": _TEXT, "row": _INT, "col": _INT, "value": _TEXT, "problem": _TEXT}
+SHEET_ROWS = {"path": _TEXT, "fila": _INT, "cells": _BY_HEADER, "problem": _TEXT}
+# Rows that go to Spark at once.
+BATCH_ROWS = 20_000
+
+
+def _cell_rows(content: bytes) -> list[tuple]:
+    return list(workbook_cells(content))
+
+
+def _sheet_rows(content: bytes) -> list[tuple]:
+    """``(fila, cells)`` of the first sheet below its first row, ``cells`` being its values by header."""
+    headers: dict[int, str] = {}
+    rows: dict[int, dict[str, str]] = {}
+    for _, _, row, col, value in workbook_cells(content, sheets=1):
+        if row == 1:
+            if value.strip() not in headers.values():
+                headers[col] = value.strip()
+        else:
+            found = rows.setdefault(row, {})
+            if col in headers:
+                found[headers[col]] = value
+    return [(row, list(found.items())) for row, found in rows.items()]
+
+
+def _decoded(files: DataFrame, decode: Callable[[bytes], list[tuple]], columns: dict[str, tuple]) -> DataFrame:
+    """Each file's rows as ``decode`` gives them, or one row with the file's problem."""
+    arrow = pa.schema([(name, kind) for name, (_, kind) in columns.items()])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                try:
+                    # A file's rows are complete before the first one counts.
+                    rows += [(path, *row, None) for row in decode(content.as_py())]
+                except UNREADABLE as problem:
+                    rows.append((path, *[None] * (len(columns) - 2), f"{type(problem).__name__}: {problem}"))
+                while len(rows) >= BATCH_ROWS:
+                    yield batch_of(rows[:BATCH_ROWS])
+                    rows = rows[BATCH_ROWS:]
+        if rows:
+            yield batch_of(rows)
+
+    schema = T.StructType([T.StructField(name, kind) for name, (kind, _) in columns.items()])
+    return files.select("path", "content").mapInArrow(run, schema)
 
 
-_ARROW_CELLS = pa.schema([
-    ("path", pa.string()), ("sheet_index", pa.int32()), ("sheet", pa.string()),
-    ("row", pa.int32()), ("col", pa.int32()), ("value", pa.string()),
-])
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """The cell table of a table of files, with ``problem`` set in the one row of an unreadable file."""
+    return _decoded(files, _cell_rows, CELLS)
 
 
-def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """The cell table of every workbook under ``path`` (one task per workbook)."""
+def first_sheets(files: DataFrame) -> DataFrame:
+    """The rows below the headers of each file's first sheet: ``path, fila, cells, problem``.
+
+    ``cells`` maps a header, found in row 1 whatever its column, to the row's
+    value; empty cells are missing. Of columns with equal headers the first
+    counts. An unreadable file has one row with its ``problem``.
+    """
+    return _decoded(files, _sheet_rows, SHEET_ROWS)
+
+
+def whole_number(c: F.Column) -> F.Column:
+    """A cell as a whole number, however the file stores it (``12``, ``12.0``, ``1.2E1``, text); else null."""
+    number = F.trim(c).try_cast("decimal(38,9)")
+    return F.when(number == F.floor(number), number).try_cast("long")
+
+
+def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """The files under ``path`` as a table (``path, content``); Spark doesn't list files of no bytes."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(_decode_batches, PROJECTION_CELLS)
+    return files.select("path", "content")
 
 
 def sheet_range(cells: DataFrame, a1_range: str, skip_sheets: tuple[int, ...] = (0,)) -> DataFrame:
@@ -132,23 +192,3 @@ def sheet_range(cells: DataFrame, a1_range: str, skip_sheets: tuple[int, ...] =
 def sheet_names(cells: DataFrame) -> DataFrame:
     """The sheets of each workbook in order: ``path, sheet_index, sheet``."""
     return cells.select("path", "sheet_index", "sheet").distinct()
-
-
-def first_sheet_table(cells: DataFrame) -> DataFrame:
-    """The first sheet as a table: its first non-empty row names the columns.
-
-    Spaces in header names become dots; cells keep their text as written
-    (leading spaces included). One row per workbook and sheet row, with
-    ``path`` and ``fila`` (the row's line in the sheet).
-    """
-    sheet = cells.filter(F.col("sheet_index") == 0)
-    header_row = sheet.groupBy("path").agg(F.min("row").alias("__h"))
-    header = sheet.join(header_row, "path").filter(F.col("row") == F.col("__h")).select(
-        "path", "col", F.regexp_replace(F.trim("value"), " ", ".").alias("__name")
-    )
-    data = sheet.join(header_row, "path").filter(F.col("row") > F.col("__h"))
-    named = data.join(header, ["path", "col"])
-    return named.groupBy("path", F.col("row").alias("fila")).pivot("__name").agg(F.first("value"))
-
-
-
