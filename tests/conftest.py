@@ -8,6 +8,7 @@ from vitalis.session import build_session
 TABLES = [
     "deaths", "death_corrections", "case_reports", "birth_records", "population_history",
     "population_departments", "projection_cells", "cause_crosstab", "age_band_population",
+    "birth_records_departments",
 ]
 
 

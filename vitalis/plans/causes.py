@@ -129,3 +129,58 @@ def transposed_cause_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = transpose_crosstab(top, "causa", CROSSTAB_AGE_COLUMNS, "banda", "ordinal", ids=["anio"])
     causes = [c for c in wide.columns if c not in ("anio", "ordinal", "banda")]
     return wide.select("anio", F.col("ordinal").cast("int").alias("ordinal"), "banda", *[F.col(f"`{c}`") for c in causes])
+
+
+# ------------------------------------------------------------- life expectancy
+
+# Years that those who die in a band have lived in it, by band; later bands are like the third.
+YEARS_LIVED = [0.5, 1.5, 2.5]
+
+
+def expectancy(bands: F.Column) -> F.Column:
+    """Life expectancy at birth from an array of bands in order of age: ``deaths, people, width`` each.
+
+    Of those who reach a band a share dies in it, as its death rate says, and the
+    others live through it. In the last band, which is open, people live one over
+    the rate years on average. Null if a band has no people or the last no deaths.
+    """
+    start = F.struct(F.lit(0).alias("band"), F.lit(1.0).alias("alive"), F.lit(0.0).alias("years"))
+
+    def live_through(so_far: F.Column, band: F.Column) -> F.Column:
+        lived = F.coalesce(F.get(F.array(*[F.lit(a) for a in YEARS_LIVED]), so_far["band"]), F.lit(YEARS_LIVED[-1]))
+        rate, width = band["deaths"] / band["people"], band["width"]
+        share = F.least(width * rate / (1 + (width - lived) * rate), F.lit(1.0))
+        return F.struct((so_far["band"] + 1).alias("band"), (so_far["alive"] * (1 - share)).alias("alive"),
+                        (so_far["years"] + so_far["alive"] * ((1 - share) * width + share * lived)).alias("years"))
+
+    last = F.element_at(bands, -1)
+    total = F.aggregate(F.slice(bands, 1, F.size(bands) - 1), start, live_through,
+                        lambda end: end["years"] + end["alive"] * last["people"] / last["deaths"])
+    usable = F.forall(bands, lambda b: F.coalesce(b["people"] > 0, F.lit(False))) & (last["deaths"] > 0)
+    return F.when(usable, total)
+
+
+def life_expectancy_gains(tab: DataFrame, bands: DataFrame) -> DataFrame:
+    """Life expectancy of each year, and what it would be without each top-level cause of death."""
+    ages = range(len(CROSSTAB_AGE_COLUMNS))
+    top = tab.dropDuplicates(["anio", "fila"]).filter(_is_top_level() & F.col("total").isNotNull())
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("double") for c in CROSSTAB_AGE_COLUMNS]
+    by_cause = top.groupBy("anio", trim_unicode(LABEL).alias("causa")).agg(F.array(*counts).alias("own"))
+    of_all = top.groupBy("anio").agg(F.array(*counts).alias("all"))
+    # One small row per year: the bands' people and first ages, at their ordinals.
+    measure = lambda name: F.array(*[F.max(F.when(F.col("ordinal") == i + 1, F.col(name).cast("double"))) for i in ages])
+    years = bands.groupBy("anio").agg(measure("poblacion").alias("people"), measure("edad_desde").alias("from"))
+
+    def table(deaths: F.Column) -> F.Column:
+        return F.transform(deaths, lambda d, i: F.struct(
+            d.alias("deaths"), F.get("people", i).alias("people"), (F.get("from", i + 1) - F.get("from", i)).alias("width")))
+
+    without = F.zip_with("all", "own", lambda a, b: a - b)
+    out = by_cause.join(of_all, "anio").join(years, "anio", "left").select(
+        "anio", "causa", expectancy(table(F.col("all"))).alias("esperanza"), expectancy(table(without)).alias("esperanza_sin_causa"))
+    return out.withColumn("ganancia", F.col("esperanza_sin_causa") - F.col("esperanza"))
+
+
+def life_expectancy_gain_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer people would live without each cause of death, by year."""
+    return life_expectancy_gains(read_table(spark, data_dir, "cause_crosstab"), read_table(spark, data_dir, "age_band_population"))
