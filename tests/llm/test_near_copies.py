@@ -50,13 +50,30 @@ def test_groups_equal_brute_force(documents):
     assert [(r.n_shingles, r.component_id) for r in found] == brute(texts)
 
 
-def test_tiles_alone_find_all_links(documents, monkeypatch):
-    monkeypatch.setattr(near_copies.tile_pairs, "__defaults__", (7,))
+def test_one_round_of_all_pairs_finds_all_links(documents, monkeypatch):
+    monkeypatch.setattr(near_copies.tile_pairs, "__defaults__", (7,))  # tiles of seven items
     texts = corpus(2, 25, 12)
-    found = near_copies.group_near_copies(documents(texts), hub_turns=0).orderBy("doc_id").collect()
+    found = near_copies.group_near_copies(documents(texts), nearest_rounds=0).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in found] == brute(texts)
 
 
+def test_pairs_of_a_large_group_grow_with_its_copies(documents, monkeypatch):
+    """Edited copies near the threshold, of which nearly every pair could link."""
+    rng, verified, pairs = Random(6), near_copies.verified, []
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{rng.random()}" if rng.random() < 0.014 else w for w in words) for _ in range(400)]
+
+    def counting(found, sets):
+        found = found.checkpoint()
+        pairs.append(found.count())
+        return verified(found, sets)
+
+    monkeypatch.setattr(near_copies, "verified", counting)
+    found = near_copies.group_near_copies(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in found] == brute(texts)
+    assert sum(pairs) < 20 * len(texts), pairs
+
+
 def test_leading_shingles_of_linked_sets_overlap():
     rng = np.random.default_rng(4)
     for _ in range(500):

@@ -8,11 +8,13 @@ Two texts link when their shingle sets have a Jaccard similarity of at least
    order. Only items with enough of those shingles in common with others go on,
    and each keeps its rarest ones, so a passage that many texts quote doesn't
    bring them together.
-3. Items that share a shingle are first compared with one item of that list,
-   which joins most groups of copies at once.
-4. What is left, items of different groups in one list, is compared in tiles of
-   similar size. Hashed bitmaps bound the overlap of a pair from above, and only
-   pairs that can reach the threshold have their sets intersected.
+3. Items that share a shingle are compared in tiles of similar size. Hashed
+   bitmaps bound the overlap of a pair from above, and only pairs that can reach
+   the threshold have their sets intersected.
+4. A large group of edited copies would give nearly all its pairs. So in the
+   first rounds each item is verified with its nearest item of another group
+   only, and the groups found are put together. The last round takes all pairs
+   that still lie between different groups.
 """
 
 from __future__ import annotations
@@ -163,34 +165,16 @@ def item_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return chosen.mapInPandas(run, "item long, size int, bits array<long>, shingles array<long>").dropDuplicates(["item"])
 
 
-def can_link(size_a: Column, size_b: Column, differing: Column) -> Column:
-    """Whether two sets can reach the threshold when at least ``differing`` shingles are in one of them only."""
-    # |A and B| <= (|A| + |B| - differing) / 2, and links need 7 |A and B| >= 3 (|A| + |B|).
-    return (F.least(size_a, size_b) * 4 >= F.greatest(size_a, size_b) * 3) & (
-        (size_a + size_b - differing) * 7 >= (size_a + size_b) * 6)
-
-
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets have a similarity of at least 0.75."""
-    a = sets.select(F.col("item").alias("a"), F.struct("size", "bits", "shingles").alias("x"))
-    b = sets.select(F.col("item").alias("b"), F.struct("size", "bits", "shingles").alias("y"))
-    differing = F.aggregate(
-        F.zip_with("x.bits", "y.bits", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda p, q: p + q)
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    near = pairs.join(a, "a").join(b, "b").where(can_link(F.col("x.size"), F.col("y.size"), differing))
-    return near.where(common * 100 >= (F.col("x.size") + F.col("y.size") - common) * 75).select("a", "b")
-
+    a, b = sets.select(F.col("item").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("item").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    near = pairs.join(a, "a").join(b, "b")
+    return near.where(common * 100 >= (F.size("x") + F.size("y") - common) * 75).select("a", "b")
 
-def hub_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Each item with one item of each of its lists, chosen by hash, where their groups differ."""
-    chosen = F.min_by(F.struct("item", "group"), F.xxhash64("item", F.lit(turn)))
-    hubs = lists.groupBy("shingle").agg(chosen.alias("hub"))
-    return lists.join(hubs, "shingle").where(F.col("group") != F.col("hub.group")).select(
-        F.least("item", "hub.item").alias("a"), F.greatest("item", "hub.item").alias("b")).distinct()
 
-
-def tile_pairs(lists: DataFrame, bits: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Pairs of different groups in one list that sizes and bitmaps allow to link.
+def tile_pairs(lists: DataFrame, bits: DataFrame, nearest: bool, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Pairs of different groups in one list that sizes and bitmaps allow to link; with ``nearest`` one for each item.
 
     A tile has the items of one list and size band, and as guests those of the
     band below. A band of more than ``tile_rows`` items is cut into cells, and
@@ -217,11 +201,14 @@ def tile_pairs(lists: DataFrame, bits: DataFrame, tile_rows: int = TILE_ROWS) ->
     # One call takes many small tiles.
     calls = max(1, placed.count() // CALL_ROWS)
     return placed.groupBy(F.pmod(F.xxhash64(*tiles), F.lit(calls))).applyInPandas(
-        lambda rows: compare_tiles(rows, tiles), "a long, b long").distinct()
+        lambda rows: compare_tiles(rows, tiles, nearest), "a long, b long").distinct()
+
 
+def compare_tiles(rows: pd.DataFrame, tiles: list[str], nearest: bool) -> pd.DataFrame:
+    """The pairs (a, b) of items in one tile, but of different groups, that sizes and bitmaps allow to link.
 
-def compare_tiles(rows: pd.DataFrame, tiles: list[str]) -> pd.DataFrame:
-    """The pairs (a, b) of items in one tile, but of different groups, that sizes and bitmaps allow to link."""
+    With ``nearest`` each item has only the pair with the later item of its tile that it differs least from.
+    """
     rows = rows.sort_values(tiles)
     item, group, size, guest, cell, low, high = (
         rows[c].to_numpy() for c in ("item", "group", "size", "guest", "cell", "low", "high"))
@@ -238,13 +225,20 @@ def compare_tiles(rows: pd.DataFrame, tiles: list[str]) -> pd.DataFrame:
                     & (np.minimum(size[i], size[j]) * 4 >= np.maximum(size[i], size[j]) * 3))
             i, j = (x + at for x in np.nonzero(near))
             differing = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+            # |A and B| <= (|A| + |B| - differing) / 2, and links need 7 |A and B| >= 3 (|A| + |B|).
             near = (size[i] + size[j] - differing) * 7 >= (size[i] + size[j]) * 6
-            a, b = item[i[near]], item[j[near]]
+            i, j, differing = i[near], j[near], differing[near]
+            if nearest:
+                order = np.lexsort((j, differing, i))
+                i, j = i[order], j[order]
+                first = np.append(True, i[1:] != i[:-1])[: len(i)]
+                i, j = i[first], j[first]
+            a, b = item[i], item[j]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
-def group_near_copies(docs: DataFrame, hub_turns: int = 2) -> DataFrame:
+def group_near_copies(docs: DataFrame, nearest_rounds: int = 2) -> DataFrame:
     """doc_id, row_key, n_shingles and component_id of every row.
 
     component_id is the smallest doc_id among the texts that links reach, the
@@ -265,10 +259,10 @@ def group_near_copies(docs: DataFrame, hub_turns: int = 2) -> DataFrame:
     sets = spark.read.parquet(folder)
 
     links, roots = None, None
-    for turn in range(hub_turns + 1):
+    for turn in range(nearest_rounds + 1):
         grouped = lists.withColumn("group", F.col("item")) if roots is None else lists.join(
             roots.withColumnRenamed("a", "item"), "item", "left").withColumn("group", F.coalesce("root", "item")).drop("root")
-        pairs = hub_pairs(grouped, turn) if turn < hub_turns else tile_pairs(grouped, sets.select("item", "bits"))
+        pairs = tile_pairs(grouped, sets.select("item", "bits"), nearest=turn < nearest_rounds)
         new = verified(pairs, sets).checkpoint()
         links = new if links is None else links.union(new)
         roots = components(links)
