@@ -1,3 +1,5 @@
+import gc
+import weakref
 from random import Random
 
 import pytest
@@ -11,6 +13,18 @@ def model():
     return pieces.read_model()
 
 
+def test_a_dropped_model_is_freed(model):
+    gc.disable()
+    try:
+        own = pieces.Pieces(model)
+        assert own.apart("a ", " b") in (True, False)
+        left = weakref.ref(own)
+        del own
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def texts():
     rng = Random(3)
     words = ["the", "report", "Bevölkerung", "été", "  ", "\n", "x=1;", "文書", "🙂", "▁", "committee's", "aaaaaaaaaaaa", "\x00"]

@@ -52,8 +52,9 @@ class Pieces:
         self.longest = max(map(len, texts))
         self.known = set(texts)
         self.processor = SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.ids = lru_cache(100_000)(self.processor.encode)
-        self.apart = lru_cache(100_000)(lambda a, b: self.ids(a + b) == self.ids(a) + self.ids(b))
+        # The caches don't refer to this object, so it is freed as soon as nobody uses it.
+        self.ids = ids = lru_cache(100_000)(self.processor.encode)
+        self.apart = lru_cache(100_000)(lambda a, b: ids(a + b) == ids(a) + ids(b))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
@@ -103,6 +104,12 @@ class Pieces:
         return [(x, y) for x in shift(through, enter) for y in lasts]
 
 
+@lru_cache(maxsize=1)
+def shared_pieces(model: bytes) -> Pieces:
+    """One instance for all tasks of a worker process."""
+    return Pieces(model)
+
+
 def border_pieces(transfers: list[list[tuple[Way, Way]]]) -> list[int]:
     """How far the piece over each border reaches beyond it: the one path through all matrices."""
     reached, back = {START}, []
@@ -125,13 +132,13 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = 1 << 16) -> Dat
     """
     spark = docs.sparkSession
     held = spark.sparkContext.broadcast(model)
-    reach, prefix = Pieces(model).longest, Pieces(model).prefix
+    reach, prefix = shared_pieces(model).longest, shared_pieces(model).prefix
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Pieces(held.value)
+        own = shared_pieces(held.value)
         for batch in chain.from_iterable(map(slices, batches)):
             ids = own.encode([own.prefix + t if t else "" for t in batch["text"]])
             exact = [own.decode(i) == t for i, t in zip(ids, batch["text"])]
@@ -154,7 +161,7 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = 1 << 16) -> Dat
     )
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Pieces(held.value)
+        own = shared_pieces(held.value)
         for batch in batches:
             found = [own.transfer(t, a, b) for t, a, b in zip(batch["text"], batch["enter"], batch["leave"])]
             yield pd.DataFrame({"key": batch["key"], "at": batch["at"], "ways": [
@@ -166,14 +173,14 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = 1 << 16) -> Dat
         return pd.DataFrame({"key": rows["key"], "at": rows["at"], "skip": reached[:-1], "more": reached[1:]})
 
     def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Pieces(held.value)
+        own = shared_pieces(held.value)
         for batch in batches:
             ids = own.encode([r.text[r.enter + r.skip : r.leave + r.more] for r in batch.itertuples()])
             yield pd.DataFrame({"key": batch["key"], "at": batch["at"], "ids": ids})
 
     @F.pandas_udf("string")
     def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = Pieces(held.value)
+        own = shared_pieces(held.value)
         for part in ids:
             yield part.map(lambda x: own.decode(x.tolist()))
 
