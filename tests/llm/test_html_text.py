@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,25 @@ def test_every_visible_word_is_kept(spark, small_dir):
         expected = html.unescape(re.sub(r"</?(?:b|i|a|span)\b[^>]*>", "", rest).replace("<", " <"))
         words = re.sub(r"<[^>]*>", " ", expected).split()
         assert [w for w in row.text.split() if w != "-"] == [w for w in words if w != "-"]
+
+
+def test_headers_over_several_columns():
+    page = ("<table><tr><th>Area<th colspan=2>Deaths<th>Total<tr><td>North<td>12345<td>7<td>9<tr><td>x<td colspan=0>1<td colspan=a>2<td>3</table>")
+    assert page_text(page) == "\n".join(["Area   Deaths    Total", "North  12345  7  9", "x      1      2  3"])
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    for depth in (50, 250, 20_000):
+        page = "<div>" * depth + "<div>a</div><div>b</div><p hidden>x<b>y</b></p><ul><li hidden>z</ul>c" + "</div>" * depth + "d"
+        assert page_text(page).split() == ["a", "b", "c", "d"]
+        assert page_text("<div hidden>" + page + "</div>after") == "after"
+
+
+def test_broken_tags_take_linear_time():
+    start = time.perf_counter()
+    for piece in ("<a ", "<!", "<a b='", '<a "', "<", "<a>", "<!--", "</", "<p><table>", "<a <b \"", "<script "):
+        page_text(piece * (1_000_000 // len(piece)))
+        page_text(piece * (300_000 // len(piece)) + "'>")
+        page_text(piece * (300_000 // len(piece)) + ">")
+    assert time.perf_counter() - start < 60
+    assert page_text("a<!-- b > c") == "a" and page_text("a <b") == "a <b"

@@ -1,5 +1,8 @@
 import hashlib
+import re
+import time
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -68,3 +71,22 @@ def test_every_row_has_a_result(documents, weights):
     at = len(long) + 10
     assert kind == "secret" and abs(int(start) - at) <= 2 and abs(int(end) - at - 32) <= 2
     assert personal_data.find_personal_data(docs.limit(0), weights).count() == 0
+
+
+def test_spans_equal_the_plain_patterns_in_random_texts():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = Random(8)
+    for alphabet in ("a@.-", "ab@. ", "12.", "1.@a", "0259. "):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(1, 30)))
+            found = personal_data.pattern_spans(text)
+            for kind, pattern in plain.items():
+                expected = [m.span() for m in re.finditer(pattern, text) if personal_data.is_valid(kind, m[0])]
+                assert [(a, b) for k, a, b in found if k == kind] == expected, text
+
+
+def test_long_unbroken_runs_take_linear_time():
+    start = time.perf_counter()
+    for run in ("a", "1", "1.", "a@", "@", "1 ", "+1", "a.b@c"):
+        personal_data.pattern_spans(run * (1_000_000 // len(run)) + "@")
+    assert time.perf_counter() - start < 30

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +41,16 @@ ENDS = {
 }
 BARRIERS = {"table", "td", "th", "button", "caption"}
 
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.DOTALL,
-)
+MARKUP = re.compile(r"<!--(?:.*?-->|.*)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)|<[!?/][^>]*+>", re.DOTALL)
+DECLARATION = re.compile(r"<[!?/][^>]*+>")
+QUOTED = r"\"[^\"]*+\"|'[^']*+'"
+INSIDE = re.compile(rf"(?:[^>\"']++|{QUOTED})*+")
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-# Browsers flatten deeper nesting too.
+# Elements below this depth are laid out as if they stood side by side; they open, close and hide like all others.
 DEEPEST = 200
 WIDEST = 60
+MOST_COLUMNS = 1000
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -56,6 +59,7 @@ class Element:
     name: str
     hidden: bool = False
     start: int = 1
+    columns: int = 1
     children: list = field(default_factory=list)
 
 
@@ -70,53 +74,114 @@ def is_hidden(name: str, given: dict[str, str]) -> bool:
     )
 
 
+def whole(value: str, least: int, most: int, other: int) -> int:
+    """An attribute's number within its limits, or ``other`` if it is none."""
+    return min(max(int(value), least), most) if re.fullmatch(r"-?[0-9]{1,9}", value) else other
+
+
+class Tags:
+    """Finds where tags end. A tag whose last quote isn't closed is none, and its ``<`` is text."""
+
+    def __init__(self, page: str):
+        self.page = page
+        # Stretches that a search has passed outside quotes without finding an end: a later one there fails too.
+        self.failed: list[tuple[list[int], list[int]]] = []
+
+    def end(self, start: int) -> int | None:
+        """The place of the ``>`` that ends a tag whose attributes begin at ``start``."""
+        for begins, ends in self.failed:
+            if (at := bisect_right(begins, start) - 1) >= 0 and start <= ends[at]:
+                return None
+        stop = INSIDE.match(self.page, start).end()
+        if self.page[stop : stop + 1] == ">":
+            return stop
+        quotes = [m.span() for m in re.finditer(QUOTED, self.page[start:stop])]
+        self.failed.append(([start, *(start + b for _, b in quotes)], [*(start + a for a, _ in quotes), stop]))
+        return None
+
+
+class OpenElements:
+    """The elements that are open at a place in the page, with the places of each name."""
+
+    def __init__(self, root: Element):
+        self.stack, self.places = [root], {}
+
+    def innermost(self, names: set[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=0)
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.name, []).append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, depth: int) -> None:
+        """End the element at this depth and all in it."""
+        while len(self.stack) > depth:
+            name = self.stack.pop().name
+            self.places[name].pop()
+            if len(self.stack) >= DEEPEST and name in BLOCKS:
+                self.stack[-1].children.append(Element("div"))  # what follows starts a line
+
+
 def build_tree(page: str) -> Element:
     """The element tree of a page; tags left open or closed twice are mended as browsers do."""
     root = Element("#page")
-    stack, at = [root], 0
+    opened, tags, at, seek = OpenElements(root), Tags(page), 0, 0
+    stack, tags_end = opened.stack, page.rfind(">") + 1
 
     def close(names: set[str], barriers: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].name in names:
-                del stack[depth:]
-                # An inner element of the group may lie in an outer one: a cell in a row.
-                return close(names, barriers)
-            if stack[depth].name in barriers:
-                return
+        # An inner element of the group may lie in an outer one: a cell in a row.
+        while (depth := opened.innermost(names)) > opened.innermost(barriers - names):
+            opened.close(depth)
 
     def text(piece: str) -> None:
         if piece:
             stack[-1].children.append(html.unescape(piece))
 
-    while match := TAG.search(page, at):
-        text(page[at : match.start()])
-        at = match.end()
+    while match := MARKUP.search(page, seek, tags_end):
+        begin, seek, rest = match.start(), match.end(), ""
+        if match["name"]:
+            if (stop := tags.end(match.end())) is None:
+                if not (match := DECLARATION.match(page, begin)):
+                    seek = begin + 1
+                    continue
+                text(page[at:begin])
+                at = seek = match.end()
+                continue
+            rest, seek = page[match.end() : stop], stop + 1
+        text(page[at:begin])
+        at = seek
         if not match["name"]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                return root  # a comment without an end
             continue
         name = match["name"].lower()
         if match["end"]:
             if name == "br":
                 stack[-1].children.append(Element("br"))
-            elif any(e.name == name for e in stack[1:]):
-                while stack.pop().name != name:
-                    pass
+            elif depth := opened.innermost({name}):
+                opened.close(depth)
             continue
         if name in BLOCKS:
             close({"p"}, BARRIERS)
         if name in ENDS:
             close(*ENDS[name])
-        given = attributes(match["rest"]) if match["rest"].strip(" /") else {}
-        start = given.get("start", "")
-        element = Element(name, is_hidden(name, given), int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
-        stack[-1].children.append(element)
+        given = attributes(rest) if rest.strip(" /") else {}
+        element = Element(name, is_hidden(name, given), whole(given.get("start", ""), -(10**9), 10**9, 1),
+                          whole(given.get("colspan", ""), 1, MOST_COLUMNS, 1))
+        if len(stack) < DEEPEST or name in VOID or name in RAW:
+            stack[-1].children.append(element)
+        elif not element.hidden:
+            element.children = stack[-1].children  # its text goes on in the text around it
+            if name in BLOCKS:
+                element.children.append(Element("div"))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, at)
             if name == "textarea":
                 element.children.append(html.unescape(page[at : end.start() if end else len(page)]))
-            at = end.end() if end else len(page)
-        elif name not in VOID and len(stack) < DEEPEST:
-            stack.append(element)
-    text(page[at:])
+            at = seek = end.end() if end else len(page)
+        elif name not in VOID:
+            opened.push(element)
+    text(page[at:].partition("<!--")[0])
     return root
 
 
@@ -217,19 +282,24 @@ def table_lines(node: Element) -> list[str]:
             if isinstance(child, str) or child.name not in ("thead", "tbody", "tfoot", "tr", "colgroup"):
                 lines.extend(lay_out([child], tight=True))
             elif not child.hidden and child.name == "tr":
-                rows.append([lay_out([x] if isinstance(x, str) else x.children, tight=True) for x in child.children
-                             if (x.strip() if isinstance(x, str) else not x.hidden)])
+                rows.append([(lay_out([x] if isinstance(x, str) else x.children, tight=True), 1 if isinstance(x, str) else x.columns)
+                             for x in child.children if (x.strip() if isinstance(x, str) else not x.hidden)])
             elif not child.hidden:
                 gather(child.children)
 
     gather(node.children)
     widths: dict[int, int] = {}
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths.get(k, 0), *(min(len(x), WIDEST) for x in cell), 0)
+        column = 0
+        for cell, columns in row:
+            if columns == 1:  # a wider cell takes the room of its columns
+                widths[column] = max(widths.get(column, 0), *(min(len(x), WIDEST) for x in cell), 0)
+            column += columns
     for row in rows:
-        for at in range(max(map(len, row), default=0)):
-            parts = [(cell[at] if at < len(cell) else "").ljust(widths[k]) for k, cell in enumerate(row)]
+        starts = [0, *accumulate(columns for _, columns in row)]
+        rooms = [sum(widths.get(k, 0) + 2 for k in range(a, b)) - 2 for a, b in zip(starts, starts[1:])]
+        for at in range(max((len(cell) for cell, _ in row), default=0)):
+            parts = [(cell[at] if at < len(cell) else "").ljust(room) for (cell, _), room in zip(row, rooms)]
             lines.append("  ".join(parts).rstrip(" "))
     return lines
 

@@ -11,19 +11,23 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalis.llm import tagger
 from vitalis.llm.common import read_documents, slices
 
+# An address is [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+; it is found from its @, which takes linear time in any text.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -31,6 +35,8 @@ KINDS = [*PATTERNS, "secret"]
 # Every kind has one of these in it, so a window without any can't hold a span.
 NEEDED = re.compile(r"[0-9@]")
 WINDOW, OVERLAP, SHORTEST = 128, 32, 7
+# Characters of each text that the tagger is trained on.
+PASSAGE = 4_000
 
 Span = tuple[str, int, int]
 
@@ -44,20 +50,29 @@ def luhn(digits: str) -> bool:
 def is_valid(kind: str, found: str) -> bool:
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "ip":
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found.split("."))
+        return all(len(x := part.lstrip("0")) <= 3 and int(x or 0) <= 255 for part in found.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, the leftmost first; each reaches as far to the left as no other has taken."""
+    free = 0
+    for m in PATTERNS["email"].finditer(text):
+        before = text[max(free, text.rfind("@", free, m.start()) + 1) : m.start()]
+        mailbox = len(before) - len(before.rstrip(MAILBOX))
+        if mailbox:
+            yield m.start() - mailbox, m.end()
+            free = m.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the exact patterns, by start and then kind."""
-    found = [
-        (m.start(), order, kind, m.end())
-        for order, (kind, pattern) in enumerate(PATTERNS.items())
-        if kind != "email" or "@" in text
-        for m in pattern.finditer(text) if is_valid(kind, m[0])
-    ]
+    found = [(start, 0, "email", end) for start, end in email_spans(text)]
+    for order, kind in enumerate(PATTERNS):
+        if kind != "email":
+            found += [(m.start(), order, kind, m.end()) for m in PATTERNS[kind].finditer(text) if is_valid(kind, m[0])]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
@@ -132,11 +147,20 @@ def tagged_spans(texts: list[str], weights: dict[str, np.ndarray]) -> list[list[
                 else:
                     runs.append((k, int(own[a]), begin, end))
     for k, tag, begin, end in runs:
-        if end - begin >= SHORTEST and NEEDED.search(texts[k], begin, end):
-            found[k].append((KINDS[tag - 1], begin, end))
+        kind = KINDS[tag - 1]
+        # Only the check sum tells a card number from any other number of its length.
+        if end - begin >= SHORTEST and NEEDED.search(texts[k], begin, end) and (kind != "card" or is_valid(kind, texts[k][begin:end])):
+            found[k].append((kind, begin, end))
     return found
 
 
+def apart_from(base: list[Span], more: list[Span]) -> list[Span]:
+    """The spans of ``more`` that touch none of ``base``, which is sorted by start."""
+    starts = [start for _, start, _ in base]
+    reach = [0, *accumulate((end for _, _, end in base), max)]
+    return [span for span in more if reach[bisect_left(starts, span[2])] <= span[1]]
+
+
 def listed(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
@@ -144,8 +168,9 @@ def listed(spans: list[Span]) -> str:
 def find_personal_data(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     """doc_id, counts of the pattern spans, a digest of them, and all spans of every row.
 
-    The tagger adds spans that touch no pattern span. A null text counts as
-    empty. Positions are in code points. Other columns are not read.
+    The tagger adds spans of seven characters or more that touch no pattern span.
+    A null text counts as empty. Positions are in code points. Repeated rows stay,
+    and no rows give none. Other columns are not read.
     """
     held = docs.sparkSession.sparkContext.broadcast(weights)  # a few thousand numbers
 
@@ -154,8 +179,7 @@ def find_personal_data(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataF
             texts, rows = [t or "" for t in batch["text"]], []
             for text, more in zip(texts, tagged_spans(texts, held.value)):
                 base = pattern_spans(text)
-                free = [s for s in more if all(s[2] <= b[1] or s[1] >= b[2] for b in base)]
-                spans = sorted(base + free, key=lambda s: (s[1], KINDS.index(s[0])))
+                spans = sorted(base + apart_from(base, more), key=lambda s: (s[1], KINDS.index(s[0])))
                 kinds = [s[0] for s in base]
                 rows.append((*map(kinds.count, PATTERNS), hashlib.sha256(listed(base).encode()).hexdigest(), listed(spans)))
             found = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in PATTERNS), "base_sha256", "spans"])
@@ -169,8 +193,15 @@ def find_personal_data(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataF
 
 
 def train_tagger(docs: DataFrame, texts: int = 200, windows: int = 8000) -> dict[str, np.ndarray]:
-    """Weights learned from made-up examples set into at most ``texts`` of the given texts."""
-    plain = [r["text"][:20_000] for r in docs.select("text").where("text is not null").take(texts)]
+    """Weights learned from made-up examples set into passages of at most ``texts`` of the given texts.
+
+    Texts and passages are drawn by hash, so neither the order of rows nor a
+    text's length decides which are taken.
+    """
+    draw = F.xxhash64("text")
+    passage = F.substring("text", F.pmod(draw, F.greatest(F.char_length("text") - PASSAGE, F.lit(1))).cast("int") + 1, F.lit(PASSAGE))
+    drawn = docs.where("text is not null").select(draw.alias("draw"), passage.alias("passage")).orderBy("draw").limit(texts)
+    plain = [r.passage for r in drawn.collect()]
     return tagger.train(*labelled_windows(plain, windows), kinds=len(KINDS) + 1)
 
 
