@@ -51,3 +51,21 @@ def test_automaton_runs_equal_brute_force():
             longest.append(max(sizes, default=0))
         expected = [(i, n) for i, n in enumerate(longest) if n >= 2 and (i + 1 == len(words) or longest[i + 1] <= n)]
         assert [(end, size) for end, size, _ in automaton.runs(words, 2)] == expected
+
+
+def test_neighbouring_licences_are_told_apart():
+    index = licences.build_index()
+    attribution = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    for text, labels in [
+        (attribution.format(""), "cc-by"), (attribution.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd"),
+        ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+         "License as published by the Free Software Foundation, either version 3 of the License, or any later version.", "lgpl"),
+        ("It was released under the MIT banner at a fair.", ""), ("Released under the MIT License.", "mit"),
+    ]:
+        assert licences.scan(text, index)["labels"] == labels, text
+
+
+def test_every_place_of_a_notice_is_listed():
+    index = licences.build_index()
+    found = licences.scan("Released under the MIT License. Some code follows here. " * 500, index)
+    assert found["notice_spans"] == ",".join(f"mit:{k * 9}:{k * 9 + 5}" for k in range(500))

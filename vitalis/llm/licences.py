@@ -8,6 +8,7 @@ notice marks it as found, also when words were changed, added or left out.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,19 +26,33 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# The Creative Commons licences that add conditions, by label and name.
+WITH_CONDITIONS = {
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+# The licences of the GNU family whose notices differ from the general one in a word, by label and name.
+GNU_FAMILY = {"gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License", "agpl": "GNU Affero General Public License"}
+# Notices of fewer words must stand whole.
+SHORT_NOTICE = 20
+
 # Standard notices by label.
 NOTICES = [
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-            "or (at your option) any later version."),
+    *[(label, f"This work is licensed under the {name}, version 3.") for label, name in GNU_FAMILY.items()],
+    *[(label, f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+      for label, name in GNU_FAMILY.items()],
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                "compliance with the License. You may obtain a copy of the License at"),
     ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by", "Licensed under CC BY-NC 4.0."),
+    *[(label, f"This work is licensed under a Creative Commons {name} 4.0 International License.") for label, name in WITH_CONDITIONS.items()],
+    *[(label, f"Licensed under {label.replace('-', ' ')} 4.0.") for label in WITH_CONDITIONS],
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -149,13 +164,13 @@ def build_index(notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str
     return NoticeIndex(vocabulary, NoticeAutomaton(numbered), [x for x, _ in notices], [len(x) for x in numbered], named)
 
 
-def chain(runs: list[tuple[int, int, int]], size: int, slack: int) -> tuple[int, int, int]:
-    """Most notice words covered by runs that follow each other in text and notice: (covered, start, end).
+def chains(runs: list[tuple[int, int, int]], size: int, slack: int, least: float) -> list[tuple[int, int, int]]:
+    """Chains of runs that cover at least ``least`` notice words: (covered, start, end) each.
 
     ``runs`` has (text start, notice start, length) in text order; between two
     runs of a chain, text and notice may each skip at most ``slack`` words.
     """
-    best, done = (0, 0, 0), []
+    done = []
     for start, at, length in runs:
         covered, first = length, start
         for s, a, n, c, f in reversed(done):
@@ -164,16 +179,29 @@ def chain(runs: list[tuple[int, int, int]], size: int, slack: int) -> tuple[int,
             if a + n <= at <= a + n + slack and s + n <= start <= s + n + slack and c + length > covered:
                 covered, first = c + length, f
         done.append((start, at, length, covered, first))
-        best = max(best, (covered, first, start + length))
-    return best
+    return [(covered, first, start + length) for start, _, length, covered, first in done if covered >= least]
+
+
+def best_per_passage(found: list[tuple[int, float, int, int, str]]) -> list[tuple[int, float, int, int, str]]:
+    """Of notices (covered, share, start, end, label) that overlap in the text, the one that covers most."""
+    kept: list[tuple[int, int, tuple]] = []
+    for notice in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+        start, end = notice[2:4]
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, notice))
+    return [notice for *_, notice in kept]
 
 
 def scan(text: str | None, index: NoticeIndex, shortest: int = 4, coverage: float = 0.7) -> dict:
     """Phrases and notices of one whole text.
 
     A notice counts as found when chained runs of at least ``shortest`` words
-    cover ``coverage`` of it. The score is the best covered share of any found
-    notice, at least 0.5 where a phrase stands. A null or empty text has none.
+    cover ``coverage`` of it; a short one must stand whole, as a single word may
+    name another licence. Where several notices fit one passage, the one that
+    covers most counts. ``notice_spans`` lists every place. The score is the best
+    covered share of any found notice, at least 0.5 where a phrase stands. A null
+    or empty text has none.
     """
     words = fold_words(text)
     ids = np.fromiter(map(index.vocabulary.get, words, [-1] * len(words)), dtype=np.int32, count=len(words))
@@ -194,17 +222,20 @@ def scan(text: str | None, index: NoticeIndex, shortest: int = 4, coverage: floa
             for end, size, state in index.automaton.runs(ids[first:last].tolist(), shortest):
                 for k, (at, length) in index.automaton.places(state, size, shortest).items():
                     hits.setdefault(k, []).append((int(first) + end - length + 1, at - length + 1, length))
+    places = []
     for k, runs in hits.items():
-        covered, start, end = chain(runs, index.sizes[k], slack=5)
-        if covered >= coverage * index.sizes[k]:
-            found.add(index.labels[k])
-            spans.append(f"{index.labels[k]}:{start}:{end}")
-            score = max(score, min(1.0, covered / index.sizes[k]))
+        size = index.sizes[k]
+        for covered, start, end in chains(runs, size, slack=5, least=size if size < SHORT_NOTICE else coverage * size):
+            places.append((covered, min(1.0, covered / size), start, end, index.labels[k]))
+    for _, share, start, end, label in best_per_passage(places):
+        found.add(label)
+        spans.append(f"{label}:{start}:{end}")
+        score = max(score, share)
     return {
         "n_words": len(words), "n_base": len(starts),
         "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": ",".join(sorted(labels)), "labels": ",".join(sorted(found)), "score": float(score),
-        "notice_spans": ",".join(sorted(spans)),
+        "notice_spans": ",".join(spans),
     }
 
 
