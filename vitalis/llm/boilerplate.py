@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.llm.common import let, read_documents
+from vitalis.llm.common import let, read_documents, short_lived_shuffles
 from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir
 
@@ -173,9 +173,10 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = 5, least_passage_te
     has an n_chars column, it follows the new text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = distinct_texts(docs).checkpoint()
-    contents = own_content(texts, frequent_templates(texts, least_texts, least_passage_texts)).checkpoint()
-    recurring, small = small_side(recurring_templates(contents))
+    with short_lived_shuffles(docs.sparkSession):
+        texts = distinct_texts(docs).checkpoint()
+        contents = own_content(texts, frequent_templates(texts, least_texts, least_passage_texts)).checkpoint()
+        recurring, small = small_side(recurring_templates(contents))
     key = F.xxhash64("text")
     found = contents.select(F.col("text").alias("key"), F.explode("found.template").alias("template")).join(
         broadcast_if(small)(recurring), "template")

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.llm.common import mix, read_documents, shingle_set, slices
+from vitalis.llm.common import mix, read_documents, shingle_set, short_lived_shuffles, slices
 from vitalis.llm.components import components
 from vitalis.operators.strata import broadcast_if, small_side
 from vitalis.session import ensure_checkpoint_dir, work_dir
@@ -182,7 +182,7 @@ def tile_pairs(lists: DataFrame, bits: DataFrame, nearest: bool, tile_rows: int
     """
     mixed = lists.groupBy("shingle").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("items")
-    ).where("low <> high")
+    ).where("low <> high").select("shingle", "items").checkpoint()
     # Linked sizes differ by a factor of 4/3 at most, so their bands are the same or neighbours.
     band = F.floor(F.log(1.34, F.col("size").cast("double"))).cast("int")
     cells = F.ceil(F.col("items") / tile_rows).cast("int")
@@ -198,8 +198,8 @@ def tile_pairs(lists: DataFrame, bits: DataFrame, nearest: bool, tile_rows: int
     )
 
     tiles = ["shingle", "band", "low", "high"]
-    # One call takes many small tiles.
-    calls = max(1, placed.count() // CALL_ROWS)
+    # One call takes many small tiles; an item goes to two bands, and there to a tile for each cell.
+    calls = max(1, (mixed.agg(F.sum(F.col("items") * cells * 2)).first()[0] or 0) // CALL_ROWS)
     return placed.groupBy(F.pmod(F.xxhash64(*tiles), F.lit(calls))).applyInPandas(
         lambda rows: compare_tiles(rows, tiles, nearest), "a long, b long").distinct()
 
@@ -248,31 +248,32 @@ def group_near_copies(docs: DataFrame, nearest_rounds: int = 2) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = measure(docs).checkpoint()
-    # About a third of a set leads, and a pack is sorted by one task.
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    packs = max(1, -(-total // (3 * PACK_ROWS)), spark.sparkContext.defaultParallelism)
-    lists = distinct_lists(rare_lists(shared_shingles(docs, int(packs)).checkpoint()).checkpoint()).checkpoint()
-    first_rows = rows.where("n_shingles > 0").groupBy("item").agg(F.min("row_key").alias("row_key"))
-    folder = work_dir(spark, "near-copies", fresh=True)
-    item_sets(docs, first_rows.join(lists.select("item").distinct(), "item", "left_semi").select("row_key")).write.parquet(folder)
-    sets = spark.read.parquet(folder)
-
-    links, roots = None, None
-    for turn in range(nearest_rounds + 1):
-        grouped = lists.withColumn("group", F.col("item")) if roots is None else lists.join(
-            roots.withColumnRenamed("a", "item"), "item", "left").withColumn("group", F.coalesce("root", "item")).drop("root")
-        pairs = tile_pairs(grouped, sets.select("item", "bits"), nearest=turn < nearest_rounds)
-        new = verified(pairs, sets).checkpoint()
-        links = new if links is None else links.union(new)
-        roots = components(links)
-
-    grouped = rows.join(roots.withColumnRenamed("a", "item"), "item", "left").withColumn(
-        "group", F.coalesce("root", "item"))
-    least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "group", "left").select(
-        "doc_id", "row_key", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    with short_lived_shuffles(spark):
+        rows = measure(docs).checkpoint()
+        # About a third of a set leads, and a pack is sorted by one task.
+        total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+        packs = max(1, -(-total // (3 * PACK_ROWS)), spark.sparkContext.defaultParallelism)
+        lists = distinct_lists(rare_lists(shared_shingles(docs, int(packs)).checkpoint()).checkpoint()).checkpoint()
+        first_rows = rows.where("n_shingles > 0").groupBy("item").agg(F.min("row_key").alias("row_key"))
+        folder = work_dir(spark, "near-copies", fresh=True)
+        item_sets(docs, first_rows.join(lists.select("item").distinct(), "item", "left_semi").select("row_key")).write.parquet(folder)
+        sets = spark.read.parquet(folder)
+
+        links, roots = None, None
+        for turn in range(nearest_rounds + 1):
+            grouped = lists.withColumn("group", F.col("item")) if roots is None else lists.join(
+                roots.withColumnRenamed("a", "item"), "item", "left").withColumn("group", F.coalesce("root", "item")).drop("root")
+            pairs = tile_pairs(grouped, sets.select("item", "bits"), nearest=turn < nearest_rounds)
+            new = verified(pairs, sets).checkpoint()
+            links = new if links is None else links.union(new)
+            roots = components(links)
+
+        grouped = rows.join(roots.withColumnRenamed("a", "item"), "item", "left").withColumn(
+            "group", F.coalesce("root", "item"))
+        least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
+        return grouped.join(least, "group", "left").select(
+            "doc_id", "row_key", "n_shingles",
+            F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
