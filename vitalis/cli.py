@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalis.plans import alerts, births, causes, corrections, deaths, ingest, mortality, offices, population, surveillance
+from vitalis.plans import alerts, births, causes, corrections, deaths, demography, ingest, mortality, offices, population, surveillance
 from vitalis.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -55,6 +55,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reporting_delay_distribution": surveillance.reporting_delay_distribution,
     "reporting_completeness_by_week": surveillance.reporting_completeness_by_week,
     "surveillance_report_bundle": surveillance.surveillance_report_bundle,
+    "standardised_incidence_by_department": surveillance.standardised_incidence_by_department,
     "outbreak_episodes": alerts.outbreak_episodes,
     "case_nowcast": alerts.case_nowcast,
     "birth_indicators": births.birth_indicators,
@@ -71,6 +72,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ypll_index": causes.ypll_index,
     "cause_hierarchy_long": causes.cause_hierarchy_long,
     "life_expectancy_gain_by_cause": causes.life_expectancy_gain_by_cause,
+    "redistributed_deaths": demography.redistributed_deaths,
+    "mortality_change_decomposition": demography.mortality_change_decomposition,
+    "cause_cluster_scan": demography.cause_cluster_scan,
+    "fertility_by_province": demography.fertility_by_province,
     "transposed_cause_crosstab": causes.transposed_cause_crosstab,
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
     "excess_deaths": deaths.excess_deaths,

@@ -205,6 +205,31 @@ def dengue_incidence_by_department(spark: SparkSession, data_dir: str) -> DataFr
     return incidence(_panel_from_tables(spark, data_dir))
 
 
+def standardised_incidence(panel_df: DataFrame, standard: DataFrame) -> DataFrame:
+    """Crude and age-standardised incidence per 100,000 by year and department.
+
+    ``standard`` has the people of the standard population by GREDAD_EPI. Both
+    rates are null where a band's population is unknown or 0.
+    """
+    weights = standard.groupBy(F.col("GREDAD_EPI").alias("gredad")).agg(F.sum("POBLACION").cast("double").alias("people"))
+    # A department's people are the same in every week.
+    bands = panel_df.groupBy("anio", "LINK", "gredad").agg(
+        F.sum("cantidad").alias("cases"), F.max("POBLACION").cast("double").alias("pop"))
+    usable = F.count(F.when(F.col("pop") != 0, 1)) == F.count(F.lit(1))
+    weighted = F.sum(F.col("people") * F.try_divide(F.col("cases") * 100000, F.col("pop")))
+    return bands.join(weights, "gredad", "left").groupBy("anio", "LINK").agg(
+        F.sum("cases").alias("casos"),
+        F.when(usable, F.try_divide(F.sum("cases") * 100000, F.sum("pop"))).alias("tasa_cruda"),
+        F.when(usable, F.try_divide(weighted, F.sum("people"))).alias("tasa_ajustada"))
+
+
+def standardised_incidence_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence of each listed department as if all had the province's age structure of 2010."""
+    departments = read_table(spark, data_dir, "population_departments")
+    standard = provincial_standard(departments).filter((F.col("ANO") == 2010) & (F.col("LINK") == f"{PANEL_PROVINCE}000"))
+    return standardised_incidence(_panel_from_tables(spark, data_dir), standard)
+
+
 def top_departments_by_incidence(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five departments with the highest incidence in each year (a top-k report)."""
     inc = dengue_incidence_by_department(spark, data_dir).filter(F.col("incidencia").isNotNull())
