@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows
 from vitalis.plans import corrections
-from vitalis.sources.tables import DEATH_CORRECTIONS
+from vitalis.sources.tables import DEATH_CORRECTIONS, read_table
 
 STRATA = T.StructType([
     T.StructField("anio", T.IntegerType()), T.StructField("provincia", T.StringType()),
@@ -128,3 +128,25 @@ def test_a_merge_that_stops_half_way_leaves_the_table_as_it_was(spark, scratch,
     for _ in range(2):
         corrections.merge_corrections(spark, path, fixes)
         assert_same_rows(corrections.read_strata(spark, path).collect(), MERGED)
+
+
+def test_history_of_a_stratum(spark, small_dir):
+    """Made-up loads and corrections of one stratum: two loads, a correction, a load without effect, removal, return."""
+    deaths = read_table(spark, small_dir, "deaths").schema
+    stratum = {"anio": 2020, "jurisdiccion_de_residencia_id": "2", "cie10_causa_id": "i10", "sexo": "femenino", "grupo_edad": "x"}
+    loads = [{**stratum, "cantidad": n, "cargado_en": at(h)} for h, n in ((1, 5), (2, None), (3, 2), (5, 9))]
+    fixes = [{**stratum, "correccion_id": i, "accion": a, "cantidad": n, "corregido_en": at(h)} for i, h, a, n in (
+        (1, 4, "actualizar", 6), (2, 4, "actualizar", 8), (3, 6, "actualizar", 8), (4, 7, "eliminar", None), (5, 9, "actualizar", None))]
+    table = lambda rows, schema: spark.createDataFrame(
+        [tuple(r.get(c) for c in schema.names) for r in rows], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema))
+    periods = corrections.strata_history(table(loads, deaths), table(fixes, DEATH_CORRECTIONS)).orderBy("desde").collect()
+    plain = lambda t: t and t.replace(tzinfo=None)
+    assert [(r["cantidad"], plain(r["desde"]), plain(r["hasta"])) for r in periods] == [
+        (n, plain(at(a)), b and plain(at(b))) for n, a, b in ((5, 1, 3), (7, 3, 4), (8, 4, 7), (None, 9, None))]
+
+
+def test_open_periods_are_the_corrected_strata(spark, small_dir):
+    deaths, fixes = read_table(spark, small_dir, "deaths"), read_table(spark, small_dir, "death_corrections")
+    now = corrections.apply_corrections(corrections.death_strata(deaths), fixes).drop("corregido")
+    still = corrections.strata_history(deaths, fixes).filter("hasta is null").select(now.columns)
+    assert now.exceptAll(still).isEmpty() and still.exceptAll(now).isEmpty()

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from vitalis.functions.rules import VITAL_LABELS
@@ -84,3 +85,14 @@ def test_equal_rates_in_all_bands_need_no_standard(spark):
 def test_no_deaths_give_no_rows(spark, small_dir):
     nothing = read_table(spark, small_dir, "deaths").limit(0)
     assert demography.share_out_unknowns(nothing).count() == 0 and demography.scan_clusters(nothing).count() == 0
+
+
+def test_forecast_continues_a_common_trend(spark):
+    level, pace = np.array([-7, -6, -5, -4, -3.0]), np.array([3, 2, 1, 1, 0.5])
+    log_rate = lambda band, year: float(level[band] - 0.01 * pace[band] * (year - 2005))
+    rows = [(sex, label, year, math.exp(log_rate(i, year))) for sex in ("Varones", "Mujeres") for i, label in enumerate(VITAL_LABELS)
+            for year in range(2005, 2022) if (sex, i, year) != ("Mujeres", 2, 2010)]  # one rate is missing
+    found = demography.forecast_rates(spark.createDataFrame(rows, "SEXO string, EDAD string, anio int, m double")).collect()
+    assert len(found) == 5 * 6 and {r["SEXO"] for r in found} == {"Varones"}
+    for r in found:
+        assert math.log(r["m"]) == pytest.approx(log_rate(VITAL_LABELS.index(r["EDAD"]), r["anio"]))

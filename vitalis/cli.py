@@ -75,6 +75,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "redistributed_deaths": demography.redistributed_deaths,
     "mortality_change_decomposition": demography.mortality_change_decomposition,
     "cause_cluster_scan": demography.cause_cluster_scan,
+    "mortality_forecast": demography.mortality_forecast,
     "fertility_by_province": demography.fertility_by_province,
     "transposed_cause_crosstab": causes.transposed_cause_crosstab,
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
@@ -91,6 +92,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "birth_records_ingest": ingest.birth_records_ingest,
     "death_strata_corrected": corrections.death_strata_corrected,
     "correction_audit": corrections.correction_audit,
+    "death_strata_history": corrections.death_strata_history,
 }
 
 

@@ -12,7 +12,7 @@ audit. Above the bound the same joins run as shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import pad_code
@@ -175,3 +175,36 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manual correction classified as applied, superseded or new."""
     deaths = read_table(spark, data_dir, "deaths")
     return correction_audit_from(death_strata(deaths), read_table(spark, data_dir, "death_corrections"))
+
+
+# --------------------------------------------------------------------- history
+
+def strata_history(deaths: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every count that a stratum has had, from ``desde`` until ``hasta`` (null where it still holds).
+
+    A load adds to the count until the stratum is first corrected; from then on
+    only corrections change it. All that happens at one instant takes effect
+    together, and what leaves the count as it was begins no new period. A
+    stratum has no row for the time in which it is removed.
+    """
+    correction = F.struct("correccion_id", "accion", "cantidad")
+    loads = deaths.dropDuplicates().select(
+        *stratum_columns(), F.col("cargado_en").alias("desde"), F.coalesce("cantidad", F.lit(0)).alias("added"))
+    fixes = corrections.select(*stratum_columns(), F.col("corregido_en").alias("desde"), correction.alias("fix"))
+    # One row per stratum and instant; of several corrections the one with the largest id counts.
+    events = loads.unionByName(fixes, allowMissingColumns=True).groupBy(*STRATUM, "desde").agg(
+        F.sum("added").alias("added"), F.max("fix").alias("fix"))
+    in_order = Window.partitionBy(*STRATUM).orderBy("desde")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    states = events.select(*STRATUM, "desde", F.sum("added").over(so_far).alias("loaded"), F.last("fix", ignorenulls=True).over(so_far).alias("fix"))
+    state = F.when(F.col("fix").isNull(), F.struct(F.lit(True).alias("exists"), F.col("loaded").alias("cantidad"))).otherwise(
+        F.struct((F.col("fix.accion") != DELETE).alias("exists"), F.when(F.col("fix.accion") == UPDATE, F.col("fix.cantidad")).alias("cantidad")))
+    states = states.select(*STRATUM, "desde", state.alias("state"))
+    changes = states.withColumn("before", F.lag("state").over(in_order)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    periods = changes.withColumn("hasta", F.lead("desde").over(in_order)).filter("state.exists")
+    return periods.select(*STRATUM, F.col("state.cantidad").alias("cantidad"), "desde", "hasta")
+
+
+def death_strata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count that each death stratum has had, with the period in which it held."""
+    return strata_history(read_table(spark, data_dir, "deaths"), read_table(spark, data_dir, "death_corrections"))

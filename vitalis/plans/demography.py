@@ -10,6 +10,8 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from vitalis.functions.text import cause_code, label_ordinal, leading_digit, pad
 from vitalis.operators.strata import not_in, sum_skip_null
 from vitalis.plans.births import clean_births
 from vitalis.plans.mortality import classified_deaths
-from vitalis.plans.population import history_vital_bands, projections
+from vitalis.plans.population import history_vital_bands, projections, vital_population
 from vitalis.sources.tables import read_table
 
 
@@ -233,3 +235,60 @@ def fertility_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     projected = projections(read_table(spark, data_dir, "projection_cells")).filter(women & (F.col("anio") > LAST_ESTIMATED_YEAR)).select(
         F.col("anio").alias("ANIO"), code, "id_edad", F.col("value").alias("n"))
     return fertility(clean_births(read_table(spark, data_dir, "birth_records")), estimated.unionByName(projected))
+
+
+# -------------------------------------------------------------------- forecast
+
+FORECAST_YEARS = (2022, 2027)
+
+
+def forecast_log_rates(logs: np.ndarray, steps: int) -> np.ndarray:
+    """The next ``steps`` columns of a table of log death rates (bands x years), by the Lee-Carter model.
+
+    Each band moves around its mean in proportion to one index of all bands,
+    fitted by least squares. The index goes on by its mean yearly change.
+    """
+    mean = logs.mean(axis=1, keepdims=True)
+    u, s, v = np.linalg.svd(logs - mean, full_matrices=False)
+    index = s[0] * v[0]
+    drift = (index[-1] - index[0]) / (len(index) - 1)
+    return mean + u[:, :1] * (index[-1] + drift * np.arange(1, steps + 1))
+
+
+def forecast_rates(rates: DataFrame) -> DataFrame:
+    """Death rates per head for 2022-2027 by SEXO and EDAD, from ``rates`` (SEXO, EDAD, anio, m) of 2005-2021.
+
+    A sex with a rate of 0 or without one in any band and year has none here.
+    """
+    steps = FORECAST_YEARS[1] - FORECAST_YEARS[0] + 1
+    cells = len(VITAL_LABELS) * (LAST_YEAR - BASE_YEAR + 1)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        table = rows.pivot(index="EDAD", columns="anio", values="m").sort_index()
+        ahead = np.exp(forecast_log_rates(np.log(table.to_numpy(dtype=float)), steps))
+        return pd.DataFrame({"SEXO": rows["SEXO"].iloc[0], "EDAD": np.repeat(table.index, steps),
+                             "anio": np.tile(np.arange(steps) + FORECAST_YEARS[0], len(table)), "m": ahead.ravel()})
+
+    # A sex has one row per band and year, 85 in all.
+    complete = F.count("*").over(Window.partitionBy("SEXO"))
+    usable = rates.filter("m > 0").withColumn("cells", complete).filter(F.col("cells") == cells).drop("cells")
+    return usable.groupBy("SEXO").applyInPandas(fit, "SEXO string, EDAD string, anio int, m double")
+
+
+def mortality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nation's deaths of 2022-2027 by sex and age band, from the trend of the death rates."""
+    cell = ["anio", "SEXO", "EDAD"]
+    listed = F.col("SEXO").isin(*CELL["SEXO"]) & F.col("EDAD").isin(*VITAL_LABELS)
+    died = classified_deaths(read_table(spark, data_dir, "deaths").filter(F.col("anio").between(BASE_YEAR, LAST_YEAR))).filter(
+        listed & not_in("IDPROV", EXCLUDED_PROVINCES)).groupBy(*cell).agg(sum_skip_null("cantidad").alias("d"))
+    people = history_vital_bands(read_table(spark, data_dir, "population_history")).select(
+        F.col("ano").alias("anio"), F.col("sexo").alias("SEXO"), "EDAD", "poblacion").filter(listed).groupBy(*cell).agg(F.sum("poblacion").alias("p"))
+    rates = forecast_rates(died.join(people, cell).select("SEXO", "EDAD", "anio", F.try_divide("d", "p").alias("m")))
+
+    projected = vital_population(projections(read_table(spark, data_dir, "projection_cells"))).filter(listed).groupBy(*cell).agg(
+        F.sum("POBLACION").cast("long").alias("poblacion"))
+    grid = spark.range(1).select(F.explode(F.sequence(*map(F.lit, FORECAST_YEARS))).alias("anio"))
+    for c in ("SEXO", "EDAD"):
+        grid = grid.withColumn(c, F.explode(_choices(CELL[c])))
+    out = grid.join(projected, cell, "left").join(rates, cell, "left")
+    return out.select(*cell, "poblacion", (F.col("m") * 100000).alias("tasa"), (F.col("m") * F.col("poblacion")).alias("defunciones"))
