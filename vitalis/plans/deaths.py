@@ -13,7 +13,7 @@ from vitalis.functions.measures import ratio
 from vitalis.functions.rules import EXCLUDED_PROVINCES, cause_group
 from vitalis.functions.text import cause_code, digits_to_long, pad_code
 from vitalis.operators.profile import profile_columns
-from vitalis.operators.strata import not_in, sum_skip_null
+from vitalis.operators.strata import distinct_rows, not_in, sum_skip_null
 from vitalis.sources.tables import read_table
 
 COVID_CODE = "U07"
@@ -25,7 +25,7 @@ HISTORICAL_LAST_YEAR = 2021
 
 
 def _grouped_deaths(deaths: DataFrame) -> DataFrame:
-    return deaths.dropDuplicates().select(
+    return distinct_rows(deaths).select(
         "anio",
         pad_code("jurisdiccion_de_residencia_id").alias("provincia"),
         cause_group(cause_code("cie10_causa_id")).alias("grupo"),
