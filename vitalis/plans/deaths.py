@@ -81,7 +81,7 @@ def first_release(year: F.Column) -> F.Column:
 
 def late_registration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths of each year by release file, flagging later releases, with each file's share."""
-    rows = read_table(spark, data_dir, "deaths").dropDuplicates()
+    rows = distinct_rows(read_table(spark, data_dir, "deaths"))
     agg = rows.groupBy("anio", "archivo").agg(sum_skip_null("cantidad").alias("defunciones"), F.count(F.lit(1)).alias("filas"))
     year_total = F.sum("defunciones").over(Window.partitionBy("anio"))
     return agg.select(
