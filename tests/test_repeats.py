@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from vitalis.operators.strata import distinct_rows
-from vitalis.plans import deaths
+from vitalis.plans import deaths, demography
 
 
 def test_distinct_rows_counts_nulls_as_equal(spark):
@@ -16,6 +16,7 @@ def test_distinct_rows_counts_nulls_as_equal(spark):
 REPORTS = {
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
     "late_registration_summary": deaths.late_registration_summary,
+    "cause_cluster_scan": demography.cause_cluster_scan,
 }
 
 

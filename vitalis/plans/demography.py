@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.rules import BOTH_SEXES, CAUSE_LABELS, EXCLUDED_PROVINCES, VITAL_LABELS, cause_group, sex_label
 from vitalis.functions.text import cause_code, label_ordinal, leading_digit, pad_code
-from vitalis.operators.strata import not_in, sum_skip_null
+from vitalis.operators.strata import distinct_rows, not_in, sum_skip_null
 from vitalis.plans.births import clean_births
 from vitalis.plans.mortality import classified_deaths
 from vitalis.plans.population import history_vital_bands, projections, vital_population
@@ -160,7 +160,7 @@ def scan_clusters(deaths: DataFrame) -> DataFrame:
     first, last = SCAN_YEARS
     n_years = last - first + 1
     counts = (
-        deaths.dropDuplicates()
+        distinct_rows(deaths)
         .select("anio", pad_code("jurisdiccion_de_residencia_id").alias("IDPROV"), cause_code("cie10_causa_id").alias("causa"), "cantidad")
         .filter(not_in("IDPROV", EXCLUDED_PROVINCES) & F.col("causa").isNotNull())
         .groupBy("IDPROV", "causa").agg(
