@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from vitalis.operators.strata import distinct_rows
-from vitalis.plans import deaths, demography
+from vitalis.plans import deaths, demography, mortality
 
 
 def test_distinct_rows_counts_nulls_as_equal(spark):
@@ -17,6 +17,7 @@ REPORTS = {
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
     "late_registration_summary": deaths.late_registration_summary,
     "cause_cluster_scan": demography.cause_cluster_scan,
+    "national_rates_known_counts": mortality.national_rates_known_counts,
 }
 
 
