@@ -5,6 +5,7 @@ from pyspark.sql import Row
 
 from vitalis.operators.strata import distinct_rows
 from vitalis.plans import deaths, demography, mortality
+from vitalis.sources.tables import read_table
 
 
 def test_distinct_rows_counts_nulls_as_equal(spark):
@@ -21,6 +22,8 @@ REPORTS = {
     "crude_mortality_trend": mortality.crude_mortality_trend,
     "mortality_change_decomposition": demography.mortality_change_decomposition,
     "covid_death_share": deaths.covid_death_share,
+    "mortality_table_all_years": lambda spark, data: mortality.build_mortality_table_all_years(
+        read_table(spark, data, "deaths"), read_table(spark, data, "projection_cells")),
 }
 
 
