@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from vitalis.operators.strata import distinct_rows
-from vitalis.plans import deaths, demography, mortality
+from vitalis.plans import corrections, deaths, demography, mortality
 from vitalis.sources.tables import read_table
 
 
@@ -27,6 +27,7 @@ REPORTS = {
     "redistributed_deaths": demography.redistributed_deaths,
     "mortality_forecast": demography.mortality_forecast,
     "age_standardised_trend": mortality.age_standardised_trend,
+    "death_strata_corrected": lambda spark, data: corrections.death_strata(read_table(spark, data, "deaths")),
 }
 
 

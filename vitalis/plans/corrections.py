@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions.text import pad_code
-from vitalis.operators.strata import broadcast_if, null_safe_keys, small_side, sum_skip_null
+from vitalis.operators.strata import broadcast_if, distinct_rows, null_safe_keys, small_side, sum_skip_null
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish
 from vitalis.sources.tables import read_table
@@ -39,7 +39,7 @@ def stratum_columns() -> list[F.Column]:
 def death_strata(deaths: DataFrame) -> DataFrame:
     """Summed deaths per normalised stratum (exact repeats once; null counts add nothing, so
     a stratum whose counts are all null sums to 0)."""
-    rows = deaths.dropDuplicates().select(*stratum_columns(), "cantidad")
+    rows = distinct_rows(deaths).select(*stratum_columns(), "cantidad")
     return rows.groupBy(*STRATUM).agg(sum_skip_null("cantidad").alias("cantidad"))
 
 
