@@ -188,7 +188,7 @@ def strata_history(deaths: DataFrame, corrections: DataFrame) -> DataFrame:
     stratum has no row for the time in which it is removed.
     """
     correction = F.struct("correccion_id", "accion", "cantidad")
-    loads = deaths.dropDuplicates().select(
+    loads = distinct_rows(deaths).select(
         *stratum_columns(), F.col("cargado_en").alias("desde"), F.coalesce("cantidad", F.lit(0)).alias("added"))
     fixes = corrections.select(*stratum_columns(), F.col("corregido_en").alias("desde"), correction.alias("fix"))
     # One row per stratum and instant; of several corrections the one with the largest id counts.
