@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from vitalis.operators.strata import distinct_rows
-from vitalis.plans import corrections, deaths, demography, mortality
+from vitalis.plans import corrections, deaths, demography, ingest, mortality
 from vitalis.sources.tables import read_table
 
 
@@ -30,6 +30,7 @@ REPORTS = {
     "death_strata_corrected": lambda spark, data: corrections.death_strata(read_table(spark, data, "deaths")),
     "death_strata_history": corrections.death_strata_history,
     "correction_audit": corrections.correction_audit,
+    "deaths_ingest": lambda spark, data: ingest.validate_deaths(read_table(spark, data, "deaths")),
 }
 
 

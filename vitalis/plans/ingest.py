@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.rules import DEATH_AGE_LABELS, event_label
 from vitalis.functions.text import digits_to_long, pad_code, year_from_file_name
+from vitalis.operators.strata import distinct_rows
 from vitalis.plans.births import is_header_row
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish
@@ -59,7 +60,7 @@ STRATUM = ["anio", "provincia", "causa", "sexo", "grupo_edad"]
 
 def validate_deaths(deaths: DataFrame) -> DataFrame:
     """Distinct raw rows with normalised fields and ``reason`` (null for a good row)."""
-    rows = normalised_death_strata(deaths.dropDuplicates())
+    rows = normalised_death_strata(distinct_rows(deaths))
     reason = first_failing([
         ("cantidad", F.col("cantidad") >= 1),
         ("grupo_edad", F.col("grupo_edad").isin(*DEATH_AGE_LABELS)),
@@ -79,7 +80,7 @@ def deaths_ingest(spark: SparkSession, data_dir: str, out_root: str | None = Non
 
 
 def validate_cases(cases: DataFrame) -> DataFrame:
-    rows = cases.dropDuplicates().withColumn("evento", event_label("evento_nombre"))
+    rows = distinct_rows(cases).withColumn("evento", event_label("evento_nombre"))
     reason = first_failing([
         ("evento", F.col("evento").isNotNull()),
         ("cantidad", F.col("cantidad") >= 1),
