@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from vitalis.operators.strata import broadcast_if, null_safe_keys, small_side
+from vitalis.operators.strata import broadcast_if, distinct_rows, null_safe_keys, small_side
 
 BATCH_COL = "__batch"
 
@@ -61,12 +61,12 @@ def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_i
     batch of known rows only lands nothing and gives an empty result.
     """
     columns = batch.columns
-    rows = batch.dropDuplicates()
+    rows = distinct_rows(batch)
     prior = try_read(spark, rows_root)
     if prior is not None:
         keys = [partition, *[c for c in narrow_by if c in columns]]
-        seen_keys = rows.select(*keys).distinct()
-        years = [r[0] for r in rows.select(partition).distinct().collect()]
+        seen_keys = batch.select(*keys).distinct().checkpoint(eager=True)
+        years = [r[0] for r in seen_keys.select(partition).distinct().collect()]
         same_year = F.col(partition).isin([y for y in years if y is not None])
         prior = (prior.filter((F.col("batch") < batch_id) & (same_year | F.col(partition).isNull() if None in years else same_year))
                  .join(F.broadcast(seen_keys), null_safe_keys_plain(prior, seen_keys, keys), "left_semi")
@@ -98,6 +98,7 @@ def merge_delta(spark: SparkSession, table_path: str, delta: DataFrame, keys: Se
     counting it) the table's partitions are scanned, not shuffled.
     """
     values = list(combine)
+    delta = delta.checkpoint(eager=True)  # read several times below
     current = try_read(spark, table_path)
     if current is None:
         merged = delta.select(*keys, *values).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))

@@ -25,7 +25,10 @@ STRATA_VALUES = ["cantidad", "archivos_set", "ultimo"]
 
 
 def _death_delta(rows: DataFrame) -> DataFrame:
-    return rows.select(*stratum_columns(), "cantidad", "archivo", "cargado_en").groupBy(*STRATUM).agg(
+    # First by release file, with numbers and times only: Spark hashes these, but sorts to collect sets.
+    by_file = rows.select(*stratum_columns(), "cantidad", "archivo", "cargado_en").groupBy(*STRATUM, "archivo").agg(
+        sum_skip_null("cantidad").alias("cantidad"), F.max("cargado_en").alias("cargado_en"))
+    return by_file.groupBy(*STRATUM).agg(
         sum_skip_null("cantidad").alias("cantidad"),
         F.array_sort(F.collect_set("archivo")).alias("archivos_set"),
         F.max(F.struct(F.col("cargado_en").alias("t"), F.col("archivo").alias("a"))).alias("ultimo"),
