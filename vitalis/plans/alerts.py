@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.measures import MICROS_PER_DAY, epi_week_start_micros, ratio
 from vitalis.functions.rules import PANEL_WEEKS
-from vitalis.operators.strata import declared_grid
+from vitalis.operators.strata import declared_grid, distinct_rows
 from vitalis.plans.surveillance import _in_grid
 from vitalis.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def department_weeks(cases: DataFrame) -> DataFrame:
     years = cases.select(F.array_sort(F.collect_set("anio"))).scalar()
     grid = declared_grid(named.where("deptos is not null").select(*DEPARTMENT).distinct(), {
         "anio": years, "semana": F.sequence(F.lit(PANEL_WEEKS[0]), F.lit(PANEL_WEEKS[1]))})
-    counts = named.dropDuplicates().where(_in_grid(None)).groupBy(*DEPARTMENT, "anio", F.col("sepi_min").alias("semana")).agg(
+    counts = distinct_rows(named).where(_in_grid(None)).groupBy(*DEPARTMENT, "anio", F.col("sepi_min").alias("semana")).agg(
         F.sum("cantidad").alias("casos"))
     return grid.join(counts, [*DEPARTMENT, "anio", "semana"], "left").withColumn("casos", F.coalesce("casos", F.lit(0)))
 
@@ -86,7 +86,7 @@ def reporting_triangle(cases: DataFrame) -> DataFrame:
     same day are one.
     """
     start = epi_week_start_micros("anio", "sepi_min")
-    rows = cases.dropDuplicates().where("sepi_min is not null")
+    rows = distinct_rows(cases).where("sepi_min is not null")
     day = (start / MICROS_PER_DAY).cast("int")
     reported, counts = F.unix_micros("reportado_en"), F.coalesce("cantidad", F.lit(0))
     sums = [F.sum(F.when(reported < start + 7 * k * MICROS_PER_DAY, counts).otherwise(0)).alias(f"within_{k}") for k in range(1, FINAL_WEEKS + 1)]

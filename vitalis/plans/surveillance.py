@@ -28,7 +28,7 @@ from vitalis.functions.rules import (
     classify,
     event_label,
 )
-from vitalis.operators.strata import declared_grid, sum_skip_null
+from vitalis.operators.strata import declared_grid, distinct_rows, sum_skip_null
 from vitalis.plans.population import department_bands, provincial_standard
 from vitalis.session import work_dir
 from vitalis.sources.sinks import publish, publish_bundle
@@ -71,7 +71,7 @@ def _weekly_band_cases(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def province_cases(cases: DataFrame, province: int = PANEL_PROVINCE) -> DataFrame:
     """The province's case rows, exact repeats once."""
-    return cases.filter(F.col("id_prov_indec_residencia") == province).dropDuplicates()
+    return distinct_rows(cases.filter(F.col("id_prov_indec_residencia") == province))
 
 
 def panel(cases: DataFrame, departments_pop: DataFrame, province: int = PANEL_PROVINCE,
@@ -156,7 +156,7 @@ def dropped_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_all_provinces(cases: DataFrame, departments_pop: DataFrame) -> DataFrame:
     """Zero-filled panel of every province over the departments it reports."""
-    rows = cases.dropDuplicates()
+    rows = distinct_rows(cases)
     years = cases.select(F.array_sort(F.collect_set("anio"))).scalar()
     prov_deps = (
         cases.filter(F.col("id_depto_indec_residencia").isNotNull())
@@ -292,7 +292,7 @@ def surveillance_report_bundle(spark: SparkSession, data_dir: str, out_root: str
 # ----------------------------------------------------------- case-table views
 
 def _clean_cases(cases: DataFrame) -> DataFrame:
-    return cases.dropDuplicates().withColumn("evento", event_label("evento_nombre"))
+    return distinct_rows(cases).withColumn("evento", event_label("evento_nombre"))
 
 
 def case_age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ COMPLETENESS_WEEKS = (1, 2, 4, 8)
 
 def reporting_completeness_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each week's final count reported within 1, 2, 4 and 8 weeks of its start."""
-    rows = _with_week_start(read_table(spark, data_dir, "case_reports").dropDuplicates())
+    rows = _with_week_start(distinct_rows(read_table(spark, data_dir, "case_reports")))
     reported = F.unix_micros("reportado_en")
     aggs = [sum_skip_null("cantidad").alias("total")]
     for k in COMPLETENESS_WEEKS:
