@@ -1,8 +1,11 @@
 """Reports deal the registrations out before they look for repeats, so a task holds its share of the rows only."""
 
+import re
+
 import pytest
 from pyspark.sql import Row
 
+from vitalis.operators import strata
 from vitalis.operators.strata import distinct_rows
 from vitalis.plans import corrections, deaths, demography, ingest, mortality
 from vitalis.sources.tables import read_table
@@ -14,6 +17,13 @@ def test_distinct_rows_counts_nulls_as_equal(spark):
     assert sorted(got, key=str) == sorted([Row(x=x, n=n) for x, n in set(rows)], key=str)
 
 
+def test_more_rows_make_more_shares_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(strata, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("id % 1900 AS id")
+    shares = [len(rows) for rows in distinct_rows(rows).rdd.glom().collect()]
+    assert sum(shares) == 1900 and max(shares) < 200
+
+
 REPORTS = {
     "deaths_by_cause_group_year": deaths.deaths_by_cause_group_year,
     "late_registration_summary": deaths.late_registration_summary,
@@ -40,3 +50,12 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark, small_dir, name, m
     monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: self)  # keeps the whole plan in sight
     plan = REPORTS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [anio" in plan
+
+
+@pytest.mark.parametrize("name", ["crude_mortality_trend"])
+def test_larger_tables_are_dealt_into_more_shares(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(strata, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: self)
+    plan = REPORTS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    rows = read_table(spark, small_dir, "deaths").count()
+    assert int(re.search(r"RepartitionByExpression \[anio.*\], (\d+)", plan)[1]) > rows / 500 / 2
