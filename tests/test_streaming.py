@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from vitalis.operators import strata
 from vitalis.plans.corrections import STRATUM, stratum_columns
 from vitalis.sources.tables import CASE_REPORTS, DEATHS
 from vitalis.streaming import jobs
@@ -88,6 +89,16 @@ def test_a_replayed_batch_is_not_counted_twice(spark):
     assert_same_rows(got.collect(), brute_force(spark, FILE_A + FILE_B).collect())
 
 
+def test_a_large_batch_is_landed_in_more_shares_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(strata, "ROWS_PER_TASK", 50)
+    batch = lambda first, last: spark.range(first, last).selectExpr("CAST(2024 AS INT) AS anio", "id")
+    land_new_rows(spark, batch(0, 100), scratch, 0)
+    landed = land_new_rows(spark, batch(50, 1000).union(batch(50, 1000)), scratch, 1)
+    assert sorted(r.id for r in landed.collect()) == list(range(100, 1000))
+    files = landed.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 100
+
+
 def case(week, dept, n, reported, event="Dengue", prov=30, year=2024, code=3):
     return (prov, dept, year, week, code, "x", event, n, f"vigilancia_{year}.csv", reported)
 

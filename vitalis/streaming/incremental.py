@@ -3,7 +3,7 @@
 The stream tracks which files were processed (in its checkpoint) and hands
 each micro-batch to ``foreachBatch``. A micro-batch:
 
-1. removes exact repeats within the batch and, with an anti-join, rows
+1. removes exact repeats within the batch and, in the same grouping, rows
    already landed by earlier batches (only the years the batch touches are
    read, by partition pruning);
 2. lands its new rows under ``rows/batch=<id>``, overwriting, so a replay of
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from vitalis.operators.strata import broadcast_if, distinct_rows, null_safe_keys, small_side
+from vitalis.operators.strata import broadcast_if, dealt_out, distinct_rows, null_safe_keys, small_side
 
 BATCH_COL = "__batch"
 
@@ -61,9 +61,10 @@ def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_i
     batch of known rows only lands nothing and gives an empty result.
     """
     columns = batch.columns
-    rows = distinct_rows(batch)
     prior = try_read(spark, rows_root)
-    if prior is not None:
+    if prior is None:
+        rows = distinct_rows(batch)
+    else:
         keys = [partition, *[c for c in narrow_by if c in columns]]
         seen_keys = batch.select(*keys).distinct().checkpoint(eager=True)
         years = [r[0] for r in seen_keys.select(partition).distinct().collect()]
@@ -71,7 +72,9 @@ def land_new_rows(spark: SparkSession, batch: DataFrame, rows_root: str, batch_i
         prior = (prior.filter((F.col("batch") < batch_id) & (same_year | F.col(partition).isNull() if None in years else same_year))
                  .join(F.broadcast(seen_keys), null_safe_keys_plain(prior, seen_keys, keys), "left_semi")
                  .select(*columns))
-        rows = rows.alias("__n").join(prior.alias("__p"), null_safe_keys("__n", "__p", columns), "left_anti")
+        # One grouping removes both kinds of repeats, so a task holds its share of the rows only.
+        known = batch.withColumn("__known", F.lit(False)).unionByName(prior.withColumn("__known", F.lit(True)))
+        rows = dealt_out(known, columns).groupBy(*columns).agg(F.max("__known").alias("__known")).filter(~F.col("__known"))
     target = f"{rows_root}/batch={batch_id}"
     rows.select(*columns).write.mode("overwrite").partitionBy(partition).parquet(target)
     return spark.read.schema(batch.schema).parquet(target).select(*columns)
