@@ -52,7 +52,7 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark, small_dir, name, m
     assert "RepartitionByExpression [anio" in plan
 
 
-@pytest.mark.parametrize("name", ["crude_mortality_trend", "mortality_change_decomposition", "covid_death_share", "mortality_table_all_years", "mortality_forecast", "correction_audit"])
+@pytest.mark.parametrize("name", ["crude_mortality_trend", "mortality_change_decomposition", "covid_death_share", "mortality_table_all_years", "mortality_forecast", "age_standardised_trend", "correction_audit"])
 def test_larger_tables_are_dealt_into_more_shares(spark, small_dir, name, monkeypatch):
     monkeypatch.setattr(strata, "ROWS_PER_TASK", 500)
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: self)
