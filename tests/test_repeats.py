@@ -59,3 +59,18 @@ def test_larger_tables_are_dealt_into_more_shares(spark, small_dir, name, monkey
     plan = REPORTS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     rows = read_table(spark, small_dir, "deaths").count()
     assert int(re.search(r"RepartitionByExpression \[anio.*\], (\d+)", plan)[1]) > rows / 500 / 2
+
+
+@pytest.mark.parametrize("name", ["mortality_change_decomposition"])
+def test_very_large_tables_are_dealt_out_row_by_row(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(strata, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: self)
+    plan = REPORTS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # With more than 200 partitions, Spark's tasks hold all rows that they read before they write the first.
+    assert int(re.search(r"RepartitionByExpression \[anio.*\], (\d+)", plan)[1]) == 200
+
+
+def test_shares_stop_growing_at_their_largest_size(spark, monkeypatch):
+    monkeypatch.setattr(strata, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(strata, "MOST_ROWS_PER_TASK", 5)
+    assert distinct_rows(spark.range(2000)).rdd.getNumPartitions() == 401
