@@ -61,7 +61,7 @@ def test_larger_tables_are_dealt_into_more_shares(spark, small_dir, name, monkey
     assert int(re.search(r"RepartitionByExpression \[anio.*\], (\d+)", plan)[1]) > rows / 500 / 2
 
 
-@pytest.mark.parametrize("name", ["mortality_change_decomposition", "covid_death_share", "mortality_table_all_years", "mortality_forecast", "age_standardised_trend"])
+@pytest.mark.parametrize("name", ["mortality_change_decomposition", "covid_death_share", "mortality_table_all_years", "mortality_forecast", "age_standardised_trend", "correction_audit"])
 def test_very_large_tables_are_dealt_out_row_by_row(spark, small_dir, name, monkeypatch):
     monkeypatch.setattr(strata, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, eager=True: self)
